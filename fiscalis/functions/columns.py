@@ -38,11 +38,12 @@ def parse_number(c: str | Column) -> Column:
     """Parse text as a double, accepting only sign, digits, decimals and exponent.
 
     Anything else (thousands separators, decimal commas, suffixes, NaN,
-    infinity, empty text) becomes null and the row stays.
+    infinity, empty text) becomes null and the row stays; so does a value
+    too large for a double.
     """
     text = strip_ws(col_of(c))
     parsed = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf"))), parsed)
+    return F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
 
 
 def parse_integer(c: str | Column) -> Column:
