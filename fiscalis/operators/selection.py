@@ -115,3 +115,27 @@ def selection(ledger: DataFrame, department: str | None = config.DEFAULT_DEPARTM
     dept = filter_department(ledger, department)
     chosen = filter_members(filter_year(dept, year), groups, entities)
     return deduplicate(chosen)
+
+
+LEDGER_KEY = ("fiscal_year", "entity_code", "budget_id", "measure")
+
+
+def union_ledgers(frames: Sequence[DataFrame], replace: bool = False,
+                  key: Sequence[str] = LEDGER_KEY) -> DataFrame:
+    """Append cleaned ledgers by column name; missing columns become null.
+
+    With ``replace``, for each (year, entity, budget, measure) only the rows
+    of the last frame that has that key are kept. The winning frame per key
+    comes from an aggregate, then a semi join keeps its rows, so no key's
+    rows are ever sorted or gathered in one task.
+    """
+    if not frames:
+        raise ValueError("union_ledgers needs at least one frame")
+    tagged = [f.withColumn("__frame", F.lit(i)) for i, f in enumerate(frames)]
+    out = tagged[0]
+    for f in tagged[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    if replace:
+        winners = out.groupBy(*key).agg(F.max("__frame").alias("__frame"))
+        out = out.join(winners, [*key, "__frame"], "left_semi")
+    return out.drop("__frame")

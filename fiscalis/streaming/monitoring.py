@@ -79,19 +79,28 @@ def write_ledger_stream(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def alert_keys_stream(stream: DataFrame, sent: DataFrame | None = None,
-                      thresholds: config.Thresholds = config.Thresholds()) -> DataFrame:
+                      thresholds: config.Thresholds = config.Thresholds(),
+                      delay: str | None = None) -> DataFrame:
     """Each new savings alert key once, leaving out keys already in ``sent``.
 
     The anti join against the static table of sent alerts runs per micro
     batch; deduplication keeps every emitted key in state for ever, so a
-    repeated or later row with an emitted key emits nothing.
+    repeated or later row with an emitted key emits nothing. With ``delay``
+    (for example '30 days') state expires behind a watermark on
+    ``published_at``: rows later than that may be dropped and an expired
+    key can fire again, in exchange for bounded state.
     """
     rows = stream.where(is_measure(config.SAVINGS) & F.col("per_capita").isNotNull()
                         & F.col("fiscal_year").isNotNull())
+    if delay is not None:
+        rows = rows.withWatermark("published_at", delay)
+    cols = ALERT_KEY + (["published_at"] if delay is not None else [])
     keys = (rows.withColumn("severity", savings_severity("per_capita", thresholds))
-            .where(F.col("severity").isNotNull()).select(*ALERT_KEY))
+            .where(F.col("severity").isNotNull()).select(*cols))
     if sent is not None:
         keys = keys.join(sent.select(*ALERT_KEY).distinct(), ALERT_KEY, "left_anti")
+    if delay is not None:
+        return keys.dropDuplicatesWithinWatermark(ALERT_KEY).select(*ALERT_KEY)
     return keys.dropDuplicates(ALERT_KEY)
 
 
