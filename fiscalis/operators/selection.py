@@ -17,12 +17,18 @@ from fiscalis import config
 from fiscalis.functions.columns import is_annex, is_main, is_measure, normalize_flag
 
 
-def deduplicate(df: DataFrame, key: str = "row_id") -> DataFrame:
+def deduplicate(df: DataFrame, key: str = "row_id",
+                columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per ``key``: repeated deliveries of a line are identical copies.
 
-    Spark turns this into a hash aggregate on the key with map-side
-    combining, so repeated copies are dropped before the shuffle.
+    With ``columns``, only the key and those columns are kept and copies are
+    dropped by a hash distinct over them: no sort, map-side combining, and
+    filters on those columns run before the shuffle. Without, whole rows
+    are kept (one per key).
     """
+    if columns is not None:
+        wanted = [key, *[c for c in columns if c != key]]
+        return df.select(*wanted).distinct()
     return df.dropDuplicates([key])
 
 
@@ -98,14 +104,16 @@ def filter_traits(df: DataFrame, mountain: bool | None = None, rural: bool | Non
     return df
 
 
-def department_rows(ledger: DataFrame, department: str | None = config.DEFAULT_DEPARTMENT) -> DataFrame:
+def department_rows(ledger: DataFrame, department: str | None = config.DEFAULT_DEPARTMENT,
+                    columns: Sequence[str] | None = None) -> DataFrame:
     """Every deduplicated row of a department, all years."""
-    return deduplicate(filter_department(ledger, department))
+    return deduplicate(filter_department(ledger, department), columns=columns)
 
 
 def selection(ledger: DataFrame, department: str | None = config.DEFAULT_DEPARTMENT,
               year: int | None = None, groups: Sequence[str] | DataFrame = (),
-              entities: Sequence[str] | DataFrame = ()) -> DataFrame:
+              entities: Sequence[str] | DataFrame = (),
+              columns: Sequence[str] | None = None) -> DataFrame:
     """The department's rows of one year (the latest by default) for chosen members.
 
     The year is taken over the department before the member filter, and
@@ -114,7 +122,7 @@ def selection(ledger: DataFrame, department: str | None = config.DEFAULT_DEPARTM
     """
     dept = filter_department(ledger, department)
     chosen = filter_members(filter_year(dept, year), groups, entities)
-    return deduplicate(chosen)
+    return deduplicate(chosen, columns=columns)
 
 
 LEDGER_KEY = ("fiscal_year", "entity_code", "budget_id", "measure")

@@ -10,7 +10,7 @@ from fiscalis.functions.columns import is_main, is_measure
 from fiscalis.operators import models, sketches
 from fiscalis.operators import selection as sel_ops
 from fiscalis.operators import trends as tr
-from fiscalis.plans.national import SCOPE, national_main, national_rows
+from fiscalis.plans.national import SCOPE, national_main
 from fiscalis.sources.tables import LEDGER, read_table
 
 
@@ -27,28 +27,31 @@ def approx_entity_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_savings_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10th, 50th and 90th percentiles of main-budget savings per head, per scope."""
-    main = national_main(spark, tables_dir).where(is_measure(config.SAVINGS))
+    cols = ("department_code", "fiscal_year", "budget_type", "measure", "per_capita")
+    main = national_main(spark, tables_dir, cols).where(is_measure(config.SAVINGS))
     return sketches.approx_quantiles(main, "per_capita", SCOPE)
 
 
 def approx_frequent_labels(spark: SparkSession, tables_dir: str,
                            min_share: float = 0.01) -> DataFrame:
     """Annex-budget labels making up at least ``min_share`` of all annex rows."""
-    ledger = sel_ops.deduplicate(read_table(spark, tables_dir, LEDGER))
-    annex = sel_ops.annex_budgets(ledger)
+    ledger = read_table(spark, tables_dir, LEDGER)
+    annex = sel_ops.deduplicate(sel_ops.annex_budgets(ledger), columns=("budget_label",))
     return sketches.frequent_values(annex, "budget_label", min_share)
 
 
 def peer_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
     """Peer clusters of municipalities by mean savings, revenue and financing per head."""
-    profiles = models.entity_profiles(national_main(spark, tables_dir))
+    cols = ("entity_code", "budget_type", "measure", "per_capita")
+    profiles = models.entity_profiles(national_main(spark, tables_dir, cols))
     return models.peer_clusters(profiles, k=k).select(
         "entity_code", "cluster", "cluster_size", "iterations", *models.PROFILE)
 
 
 def savings_forecast(spark: SparkSession, tables_dir: str, target_year: int = 2023) -> DataFrame:
     """Forecast of each municipality's main-budget savings per head for ``target_year``."""
-    main = sel_ops.main_budgets(national_rows(spark, tables_dir))
+    cols = ("entity_code", "fiscal_year", "budget_type", "measure", "per_capita")
+    main = national_main(spark, tables_dir, cols)
     values = tr.entity_year_values(main)
     return models.forecast(values, target_year)
 

@@ -37,25 +37,42 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LEDGER)
 
 
-def latest_selection(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
+# Columns each family of jobs reads; deduplication keeps only these.
+PAIR_COLUMNS = ("entity_code", "entity_name", "budget_type", "measure", "per_capita")
+PROFILE_COLUMNS = ("budget_type", "measure", "per_capita")
+KPI_COLUMNS = ("fiscal_year", "entity_code", "budget_type", "measure", "amount", "population")
+ALERT_COLUMNS = ("entity_code", "entity_name", "budget_id", "measure", "per_capita")
+BUDGET_COLUMNS = ("budget_id", "entity_code", "budget_type", "measure", "per_capita")
+REPORT_COLUMNS = ("fiscal_year", "entity_code", "entity_name", "budget_id", "budget_type",
+                  "measure", "amount", "population", "per_capita")
+MAP_COLUMNS = ("entity_code", "entity_name", "budget_type", "measure", "amount", "population",
+               "per_capita")
+TREND_COLUMNS = ("fiscal_year", "entity_code", "budget_type", "measure", "per_capita")
+ANNEX_COLUMNS = ("entity_code", "budget_id", "budget_label", "budget_type")
+
+
+def latest_selection(spark: SparkSession, tables_dir: str, department: str = DEPT,
+                     columns: Sequence[str] | None = None) -> DataFrame:
     """Deduplicated rows of the department's latest year, all budget types."""
-    return sel_ops.selection(_ledger(spark, tables_dir), department)
+    return sel_ops.selection(_ledger(spark, tables_dir), department, columns=columns)
 
 
-def latest_main(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
-    return sel_ops.main_budgets(latest_selection(spark, tables_dir, department))
+def latest_main(spark: SparkSession, tables_dir: str, department: str = DEPT,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    return sel_ops.main_budgets(latest_selection(spark, tables_dir, department, columns))
 
 
-def latest_annex(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
-    return sel_ops.annex_budgets(latest_selection(spark, tables_dir, department))
+def latest_annex(spark: SparkSession, tables_dir: str, department: str = DEPT,
+                 columns: Sequence[str] | None = None) -> DataFrame:
+    return sel_ops.annex_budgets(latest_selection(spark, tables_dir, department, columns))
 
 
-def department_main_all_years(spark: SparkSession, tables_dir: str,
-                              department: str = DEPT) -> DataFrame:
+def department_main_all_years(spark: SparkSession, tables_dir: str, department: str = DEPT,
+                              columns: Sequence[str] | None = TREND_COLUMNS) -> DataFrame:
     """The department's main budgets over every year with a known year."""
     ledger = _ledger(spark, tables_dir)
     rows = sel_ops.main_budgets(sel_ops.filter_department(ledger, department))
-    return sel_ops.deduplicate(rows.where(F.col("fiscal_year").isNotNull()))
+    return sel_ops.deduplicate(rows.where(F.col("fiscal_year").isNotNull()), columns=columns)
 
 
 # SQL of the scopes, shared by the reference queries below.
@@ -89,7 +106,7 @@ kept AS (SELECT * FROM pairs WHERE s IS NOT NULL AND r > 0)
 def entity_benchmarks(spark: SparkSession, tables_dir: str, department: str = DEPT,
                       benchmarks: config.Benchmarks = config.Benchmarks()) -> DataFrame:
     """Latest year: each municipality's savings per head against the savings benchmark."""
-    pairs = bm.pair_savings_revenue(latest_main(spark, tables_dir, department))
+    pairs = bm.pair_savings_revenue(latest_main(spark, tables_dir, department, PAIR_COLUMNS))
     return bm.entity_benchmarks(pairs, benchmarks)
 
 
@@ -136,7 +153,7 @@ SELECT 'worst', row_id, entity_code, entity_name, gap FROM ranked WHERE w = 1
 
 def local_profile(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
     """The department's mean profile per head for the latest year."""
-    return bm.local_profile(latest_main(spark, tables_dir, department))
+    return bm.local_profile(latest_main(spark, tables_dir, department, PROFILE_COLUMNS))
 
 
 PROFILE_SQL = SCOPES_SQL + """,
@@ -205,7 +222,7 @@ UNION ALL SELECT 'benchmark', 'efficiency', (100 - 88.9) / 100 FROM profile
 def top_financing(spark: SparkSession, tables_dir: str, department: str = DEPT,
                   n: int = 20) -> DataFrame:
     """The latest year's main budgets ranked by financing per head, top ``n``."""
-    return rankings.top_financing(latest_main(spark, tables_dir, department), n).select(
+    return rankings.top_financing(latest_main(spark, tables_dir, department, PAIR_COLUMNS), n).select(
         "position", "row_id", "entity_name", "per_capita")
 
 
@@ -248,7 +265,9 @@ FROM dept
 def member_selection(spark: SparkSession, tables_dir: str, department: str = DEPT,
                      groups: Sequence[str] = (), entities: Sequence[str] = ()) -> DataFrame:
     """The latest year's rows of chosen groups and entities; empty lists select all."""
-    rows = sel_ops.selection(_ledger(spark, tables_dir), department, None, groups, entities)
+    cols = ("fiscal_year", "group_name", "entity_code", "entity_name", "budget_id", "budget_type",
+            "measure", "per_capita")
+    rows = sel_ops.selection(_ledger(spark, tables_dir), department, None, groups, entities, cols)
     return rows.select("row_id", "fiscal_year", "group_name", "entity_code", "entity_name",
                        "budget_id", "budget_type", "measure", "per_capita")
 
@@ -261,7 +280,8 @@ SELECT row_id, fiscal_year, group_name, entity_code, entity_name, budget_id, bud
 
 def filter_options(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
     """Years, groups and entities a user can filter on, in display order."""
-    return kpis.filter_options(sel_ops.department_rows(_ledger(spark, tables_dir), department))
+    return kpis.filter_options(sel_ops.department_rows(
+        _ledger(spark, tables_dir), department, ("fiscal_year", "group_name", "entity_name")))
 
 
 FILTER_OPTIONS_SQL = SCOPES_SQL + """
@@ -297,7 +317,8 @@ WHERE position <= 10
 
 def overview_kpis(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
     """Headline figures of the latest year: totals, entities and population."""
-    return kpis.overview_kpis(latest_main(spark, tables_dir, department), ["fiscal_year"])
+    return kpis.overview_kpis(latest_main(spark, tables_dir, department, KPI_COLUMNS),
+                              ["fiscal_year"])
 
 
 OVERVIEW_KPIS_SQL = SCOPES_SQL + """,
@@ -322,7 +343,7 @@ def trait_filter(spark: SparkSession, tables_dir: str, department: str = DEPT,
     dept = sel_ops.filter_department(_ledger(spark, tables_dir), department)
     kept = sel_ops.filter_traits(dept, mountain=mountain, tourist=tourist, rural=rural,
                                  priority_district=priority_district)
-    return sel_ops.deduplicate(kept).select("row_id", "entity_code")
+    return sel_ops.deduplicate(kept, columns=("entity_code",))
 
 
 TRAIT_FILTER_SQL = SCOPES_SQL + """
@@ -337,7 +358,8 @@ WHERE upper(regexp_replace(mountain, '[\\s\\pZ]+', '', 'g')) = 'OUI'
 def savings_alerts(spark: SparkSession, tables_dir: str, department: str = DEPT,
                    thresholds: config.Thresholds = config.Thresholds()) -> DataFrame:
     """Savings alerts of every budget, main or annex, of the latest year."""
-    alerts = alert_ops.savings_alerts(latest_selection(spark, tables_dir, department), thresholds)
+    alerts = alert_ops.savings_alerts(
+        latest_selection(spark, tables_dir, department, ALERT_COLUMNS), thresholds)
     return alerts.select("row_id", "severity", "entity_code", "entity_name", "budget_id",
                          "per_capita", "indicator", "message")
 
@@ -362,7 +384,8 @@ SELECT row_id, severity, entity_code, entity_name, budget_id, per_capita,
 def alert_count(spark: SparkSession, tables_dir: str, department: str = DEPT,
                 thresholds: config.Thresholds = config.Thresholds()) -> DataFrame:
     """The latest year's savings alerts by severity; always one row."""
-    alerts = alert_ops.savings_alerts(latest_selection(spark, tables_dir, department), thresholds)
+    alerts = alert_ops.savings_alerts(
+        latest_selection(spark, tables_dir, department, ALERT_COLUMNS), thresholds)
     return alert_ops.alert_count(alerts)
 
 
@@ -376,7 +399,7 @@ SELECT count(*) FILTER (WHERE severity = 'danger') AS danger_count,
 def first_alerts(spark: SparkSession, tables_dir: str, department: str = DEPT,
                  n: int = 5) -> DataFrame:
     """The first ``n`` savings alerts in file order, as the report lists them."""
-    alerts = alert_ops.savings_alerts(latest_selection(spark, tables_dir, department))
+    alerts = alert_ops.savings_alerts(latest_selection(spark, tables_dir, department, ALERT_COLUMNS))
     return alert_ops.first_alerts(alerts, n).select("position", "row_id", "severity",
                                                     "entity_name", "message")
 
@@ -392,7 +415,8 @@ WHERE position <= 5
 def threshold_alerts(spark: SparkSession, tables_dir: str, department: str = DEPT,
                      thresholds: config.Thresholds = config.Thresholds()) -> DataFrame:
     """Spending, spending-ratio and balance rules broken by each main budget."""
-    return alert_ops.threshold_alerts(latest_main(spark, tables_dir, department), thresholds)
+    return alert_ops.threshold_alerts(latest_main(spark, tables_dir, department, BUDGET_COLUMNS),
+                                      thresholds)
 
 
 THRESHOLD_RULES_SQL = """
@@ -423,7 +447,7 @@ SELECT budget_id, rule, entity_code, severity, value FROM broken
 def report_figures(spark: SparkSession, tables_dir: str, department: str = DEPT,
                    cfg: config.ReportConfig = config.ReportConfig()) -> DataFrame:
     """Figures of the summary report for the latest year."""
-    figures = reporting.report_figures(latest_selection(spark, tables_dir, department),
+    figures = reporting.report_figures(latest_selection(spark, tables_dir, department, REPORT_COLUMNS),
                                        ["fiscal_year"], cfg)
     return figures.select("fiscal_year", "entity_count", "population_row_sum",
                           "savings_total_m", "savings_per_head", "benchmark", "gap",
@@ -449,7 +473,7 @@ FROM fig
 
 def display_entity_table(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
     """The latest year's main-budget savings rows rendered as publication text."""
-    return reporting.display_entity_table(latest_main(spark, tables_dir, department))
+    return reporting.display_entity_table(latest_main(spark, tables_dir, department, MAP_COLUMNS))
 
 
 def _compact_sql(x: str, currency: bool = False) -> str:
@@ -662,7 +686,7 @@ FROM names n LEFT JOIN place_coordinates p
 
 def savings_bands(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
     """Colour band of each main-budget savings value of the latest year."""
-    return geo.savings_bands(latest_main(spark, tables_dir, department)).select(
+    return geo.savings_bands(latest_main(spark, tables_dir, department, MAP_COLUMNS)).select(
         "row_id", "entity_code", "per_capita", "band", "band_label")
 
 
@@ -679,7 +703,7 @@ FROM main WHERE measure = 'Epargne brute' AND per_capita IS NOT NULL
 
 def map_points(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
     """One map point per main-budget savings value, with band and implied total."""
-    return geo.map_points(latest_main(spark, tables_dir, department),
+    return geo.map_points(latest_main(spark, tables_dir, department, MAP_COLUMNS),
                           read_table(spark, tables_dir, PLACES))
 
 
@@ -709,7 +733,7 @@ FROM names n JOIN (SELECT DISTINCT ON (name_key) * FROM zone_members) z
 
 def zone_summary(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
     """The latest year's main-budget savings per zone: rows, population, mean per head."""
-    return geo.zone_summary(latest_main(spark, tables_dir, department),
+    return geo.zone_summary(latest_main(spark, tables_dir, department, MAP_COLUMNS),
                             read_table(spark, tables_dir, ZONES)).select(
         "zone", "zone_order", "row_count", "population_sum", "mean_per_head")
 
@@ -748,7 +772,7 @@ WHERE NOT has_coordinates OR NOT has_zone
 # ------------------------------------------------------------------- services
 
 def _classified(spark, tables_dir, department):
-    return svc.classify_services(latest_annex(spark, tables_dir, department))
+    return svc.classify_services(latest_annex(spark, tables_dir, department, ANNEX_COLUMNS))
 
 
 _SERVICE_SQL = """CASE WHEN lower(budget_label) LIKE '%eau%' THEN 'Eau'
@@ -808,7 +832,7 @@ def report_text(spark: SparkSession, tables_dir: str, report_date: dt.date | Non
     the same job; the figures and first alerts are computed per scope.
     """
     from fiscalis.plans.national import national_rows
-    rows = national_rows(spark, tables_dir)
+    rows = national_rows(spark, tables_dir, ("department_code", *REPORT_COLUMNS))
     if department is not None:
         rows = rows.where(F.col("department_code") == F.lit(department))
     by = ["department_code", "fiscal_year"]

@@ -8,6 +8,8 @@ columns, so one job answers every scope; scope keys join null-safely.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +28,24 @@ from fiscalis.sources.tables import LEDGER, ZONES, read_table, write_table
 SCOPE = ["department_code", "fiscal_year"]
 
 
-def national_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated ledger rows of every department with a known fiscal year."""
+def national_rows(spark: SparkSession, tables_dir: str,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Deduplicated ledger rows of every department with a known fiscal year.
+
+    With ``columns`` only those are kept, and copies are dropped by a hash
+    distinct over them (filters on them run before the shuffle).
+    """
     ledger = read_table(spark, tables_dir, LEDGER)
-    return sel_ops.deduplicate(ledger.where(F.col("fiscal_year").isNotNull()))
+    return sel_ops.deduplicate(ledger.where(F.col("fiscal_year").isNotNull()), columns=columns)
+
+
+def national_main(spark: SparkSession, tables_dir: str,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    return sel_ops.main_budgets(national_rows(spark, tables_dir, columns))
 
 
-def national_main(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sel_ops.main_budgets(national_rows(spark, tables_dir))
+def _cols(*names: str) -> tuple[str, ...]:
+    return ("department_code", "fiscal_year", *names)
 
 
 NATIONAL_SQL = """
@@ -46,7 +58,8 @@ nannex AS (SELECT * FROM nat WHERE budget_type = 'Budget annexe')
 
 def national_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures of every department and year in one job."""
-    return kpis.overview_kpis(national_main(spark, tables_dir), SCOPE)
+    cols = _cols("entity_code", "budget_type", "measure", "amount", "population")
+    return kpis.overview_kpis(national_main(spark, tables_dir, cols), SCOPE)
 
 
 NATIONAL_KPIS_SQL = NATIONAL_SQL + """,
@@ -66,7 +79,8 @@ FROM per_entity GROUP BY department_code, fiscal_year
 def national_alerts_summary(spark: SparkSession, tables_dir: str,
                             thresholds: config.Thresholds = config.Thresholds()) -> DataFrame:
     """Savings alerts by severity, with the entities concerned, per department and year."""
-    alerts = alert_ops.savings_alerts(national_rows(spark, tables_dir), thresholds)
+    rows = national_rows(spark, tables_dir, _cols("entity_code", "measure", "per_capita"))
+    alerts = alert_ops.savings_alerts(rows, thresholds)
     return (alerts.groupBy(*SCOPE, "severity")
             .agg(F.count(F.lit(1)).alias("alert_count"),
                  F.count_distinct("entity_code").alias("entity_count")))
@@ -82,7 +96,8 @@ GROUP BY ALL
 
 
 def _national_benchmarks(spark, tables_dir, benchmarks):
-    pairs = bm.pair_savings_revenue(national_main(spark, tables_dir), SCOPE)
+    cols = _cols("entity_code", "entity_name", "budget_type", "measure", "per_capita")
+    pairs = bm.pair_savings_revenue(national_main(spark, tables_dir, cols), SCOPE)
     return bm.entity_benchmarks(pairs, benchmarks, SCOPE)
 
 
@@ -162,7 +177,8 @@ SELECT department_code, fiscal_year, 'worst', row_id, entity_code, gap FROM rank
 
 def national_top_financing(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Main budgets ranked by financing per head, top ``n`` in every department and year."""
-    return rankings.top_financing(national_main(spark, tables_dir), n, SCOPE).select(
+    cols = _cols("entity_name", "budget_type", "measure", "per_capita")
+    return rankings.top_financing(national_main(spark, tables_dir, cols), n, SCOPE).select(
         *SCOPE, "position", "row_id", "entity_name", "per_capita")
 
 
@@ -180,7 +196,8 @@ WHERE position <= 20
 
 def national_service_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annex budgets by service in every department and year."""
-    annex = sel_ops.annex_budgets(national_rows(spark, tables_dir))
+    rows = national_rows(spark, tables_dir, _cols("budget_id", "budget_label", "budget_type"))
+    annex = sel_ops.annex_budgets(rows)
     return svc.service_mix(svc.classify_services(annex), SCOPE).select(
         *SCOPE, "service", "row_count", "budget_count", "share_pct")
 
@@ -201,7 +218,9 @@ GROUP BY department_code, fiscal_year, service
 
 def national_zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main-budget savings by zone for every year, over all departments."""
-    return geo.zone_summary(national_main(spark, tables_dir), read_table(spark, tables_dir, ZONES),
+    cols = ("fiscal_year", "entity_name", "budget_type", "measure", "population", "per_capita")
+    return geo.zone_summary(national_main(spark, tables_dir, cols),
+                            read_table(spark, tables_dir, ZONES),
                             ["fiscal_year"]).select("fiscal_year", "zone", "zone_order",
                                                     "row_count", "population_sum", "mean_per_head")
 
@@ -218,7 +237,8 @@ GROUP BY m.fiscal_year, z.zone
 
 def national_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly mean savings, revenue and financing per head for every department."""
-    return tr.yearly_trends(national_main(spark, tables_dir), ["department_code"])
+    cols = _cols("entity_code", "budget_type", "measure", "per_capita")
+    return tr.yearly_trends(national_main(spark, tables_dir, cols), ["department_code"])
 
 
 NATIONAL_TRENDS_BASE_SQL = NATIONAL_SQL + """,
@@ -257,7 +277,9 @@ FROM trends WINDOW w AS (PARTITION BY department_code ORDER BY fiscal_year)
 def national_profile_by_stratum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reference values derived from the data: mean profile per year and population band."""
     keys = ["fiscal_year", "population_stratum"]
-    main = national_main(spark, tables_dir).where(F.col("population_stratum").isNotNull())
+    cols = ("fiscal_year", "population_stratum", "entity_code", "budget_type", "measure",
+            "per_capita")
+    main = national_main(spark, tables_dir, cols).where(F.col("population_stratum").isNotNull())
     pc = F.col("per_capita")
     means = (main.groupBy(*keys)
              .agg(F.avg(F.when(is_measure(config.SAVINGS), pc)).alias("savings_per_head"),
@@ -293,7 +315,8 @@ FROM m WHERE ns > 0 AND nr > 0
 
 def group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main budgets per federation of municipalities and year, nationwide."""
-    main = national_main(spark, tables_dir).where(F.col("group_code").isNotNull())
+    cols = ("fiscal_year", "group_code", "entity_code", "budget_type", "measure", "per_capita")
+    main = national_main(spark, tables_dir, cols).where(F.col("group_code").isNotNull())
     pc = F.col("per_capita")
     return (main.groupBy("fiscal_year", "group_code")
             .agg(F.count_distinct("entity_code").alias("entity_count"),
@@ -315,7 +338,8 @@ def entity_measure_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``has_<measure>`` keeps an absent measure apart from one whose values
     are all null, which a plain pivot would merge.
     """
-    rows = national_rows(spark, tables_dir)
+    rows = national_rows(spark, tables_dir,
+                         ("fiscal_year", "entity_code", "budget_id", "measure", "per_capita"))
     pc = F.col("per_capita")
     aggs = []
     for name, measure in (("savings", config.SAVINGS), ("revenue", config.REVENUE),
@@ -347,7 +371,8 @@ FROM nat GROUP BY ALL
 
 def band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main-budget savings values per colour band, every department and year."""
-    return geo.band_counts(national_main(spark, tables_dir), SCOPE).select(
+    cols = _cols("budget_type", "measure", "per_capita")
+    return geo.band_counts(national_main(spark, tables_dir, cols), SCOPE).select(
         *SCOPE, "band", "row_count")
 
 

@@ -34,7 +34,8 @@ DEDUPLICATE_LEDGER_SQL = "SELECT DISTINCT ON (row_id) * FROM budget_ledger"
 
 def validate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (row_id, rule) broken, over every deduplicated row."""
-    return quality.broken_rules(sel_ops.deduplicate(_ledger(spark, tables_dir)))
+    cols = ("fiscal_year", "budget_type", "department_code", "per_capita", "population")
+    return quality.broken_rules(sel_ops.deduplicate(_ledger(spark, tables_dir), columns=cols))
 
 
 def write_validated_ledger(spark: SparkSession, tables_dir: str, clean_path: str,
@@ -64,7 +65,7 @@ def _revisions(spark, tables_dir):
 
 def merge_ledger_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger with the latest revision of each key replacing or adding its rows."""
-    ledger = sel_ops.deduplicate(_ledger(spark, tables_dir))
+    ledger = sel_ops.deduplicate(_ledger(spark, tables_dir), columns=rev_ops.REVISION_COLUMNS)
     return rev_ops.merge_revisions(ledger, _revisions(spark, tables_dir))
 
 
@@ -100,7 +101,8 @@ SELECT 'revision', revision_id, {_MERGE_COLUMNS} FROM win
 
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of corrections: old and new value per head of every revised ledger key."""
-    ledger = sel_ops.deduplicate(_ledger(spark, tables_dir))
+    ledger = sel_ops.deduplicate(_ledger(spark, tables_dir),
+                                 columns=(*rev_ops.KEY, "per_capita"))
     return rev_ops.revision_changes(ledger, _revisions(spark, tables_dir))
 
 
@@ -158,7 +160,9 @@ GROUP BY ALL
 
 
 def _digest(spark, tables_dir, period):
-    return digests.period_digest(sel_ops.deduplicate(_ledger(spark, tables_dir)), period)
+    cols = ("published_at", "budget_type", "measure", "amount", "per_capita")
+    return digests.period_digest(sel_ops.deduplicate(_ledger(spark, tables_dir), columns=cols),
+                                 period)
 
 
 def daily_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
