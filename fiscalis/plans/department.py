@@ -246,8 +246,8 @@ def department_scope(spark: SparkSession, tables_dir: str, department: str = DEP
     With ``keep``, the scope is written once to the shared work folder
     (partitioned by year) and every later analysis reads that copy.
     """
-    scope = sel_ops.normalize_flags(sel_ops.department_rows(_ledger(spark, tables_dir), department))
-    scope = scope.select(*config.LEDGER_COLUMNS)
+    rows = sel_ops.department_rows(_ledger(spark, tables_dir), department, config.LEDGER_COLUMNS)
+    scope = sel_ops.normalize_flags(rows)
     return materialize(scope, "department-scope", ("fiscal_year",)) if keep else scope
 
 
@@ -501,7 +501,7 @@ def export_selection(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Without ``out_dir`` the folder goes under the shared work folder.
     """
-    rows = latest_selection(spark, tables_dir, department).select(*config.LEDGER_COLUMNS)
+    rows = latest_selection(spark, tables_dir, department, config.LEDGER_COLUMNS)
     path = export.export_csv(rows, out_dir, run_date or dt.date.today())
     return export.read_export(spark, path)
 

@@ -20,7 +20,7 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per row_id: repeated deliveries of a published line are dropped."""
-    return sel_ops.deduplicate(_ledger(spark, tables_dir)).select(*config.LEDGER_COLUMNS)
+    return sel_ops.deduplicate(_ledger(spark, tables_dir), columns=config.LEDGER_COLUMNS)
 
 
 def write_deduplicated_ledger(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
@@ -41,7 +41,8 @@ def validate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_validated_ledger(spark: SparkSession, tables_dir: str, clean_path: str,
                            quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write clean rows and quarantined rows (with their rules) as two tables."""
-    clean, quarantine = quality.split_clean(sel_ops.deduplicate(_ledger(spark, tables_dir)))
+    clean, quarantine = quality.split_clean(
+        sel_ops.deduplicate(_ledger(spark, tables_dir), columns=config.LEDGER_COLUMNS))
     write_table(clean, clean_path, ("fiscal_year",))
     write_table(quarantine, quarantine_path, ())
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
