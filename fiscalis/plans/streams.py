@@ -89,3 +89,42 @@ broken AS (
   UNION ALL SELECT *, 'negative_balance', 'danger', f FROM rules WHERE f < -50)
 SELECT fiscal_year, budget_id, rule, severity, value FROM broken
 """
+
+
+def closed_day_digest_stream(spark: SparkSession, tables_dir: str, delay: str = "7 days",
+                             out_path: str | None = None,
+                             checkpoint: str | None = None) -> DataFrame:
+    """Daily digest emitted once per day, when the watermark has passed the day's end.
+
+    The watermark trails the newest publication time by ``delay``; days not
+    yet closed are withheld, and rows arriving after their day was emitted
+    are dropped from this view (the partial-based digest keeps them).
+    """
+    out, cp = _paths(spark, "closed-day-digest", out_path, checkpoint)
+    stream = mon.ledger_stream(spark, table_path(tables_dir, LEDGER))
+    writer = (mon.closed_day_digest_stream(stream, delay).writeStream.format("parquet")
+              .outputMode("append"))
+    mon.run(writer, cp, out)
+    return spark.read.parquet(out)
+
+
+# With the whole table in one micro-batch, the days emitted are those ending
+# at least seven days before the newest publication time.
+CLOSED_DAY_DIGEST_STREAM_SQL = """
+WITH ledger AS (SELECT DISTINCT ON (row_id) * FROM budget_ledger),
+days AS (
+  SELECT CAST(date_trunc('day', published_at) AS TIMESTAMPTZ) AS period_start,
+    count(*) AS rows_received,
+    count(*) FILTER (WHERE measure = 'Epargne brute' AND per_capita < -100) AS danger_alerts,
+    count(*) FILTER (WHERE measure = 'Epargne brute' AND per_capita >= -100
+                     AND per_capita > 300) AS positive_alerts,
+    coalesce(sum(amount) FILTER (WHERE budget_type = 'Budget principal'
+                                 AND measure = 'Epargne brute'), 0) AS savings_total,
+    coalesce(sum(amount) FILTER (WHERE budget_type = 'Budget principal'
+                                 AND measure = 'Recettes totales hors emprunts'), 0)
+      AS revenue_total
+  FROM ledger GROUP BY 1)
+SELECT * FROM days
+WHERE period_start + INTERVAL 1 DAY
+      <= (SELECT max(published_at) FROM budget_ledger) - INTERVAL 7 DAY
+"""

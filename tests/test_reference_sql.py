@@ -82,6 +82,8 @@ CASES = {
     "daily_digest_stream": (streams.daily_digest_stream, upkeep.DAILY_DIGEST_SQL),
     "stream_threshold_alerts": (streams.stream_threshold_alerts,
                                 streams.STREAM_THRESHOLD_ALERTS_SQL),
+    "closed_day_digest_stream": (streams.closed_day_digest_stream,
+                                 streams.CLOSED_DAY_DIGEST_STREAM_SQL),
 }
 
 
