@@ -17,6 +17,12 @@ from fiscalis import config
 from fiscalis.functions.columns import is_annex, is_main, is_measure, normalize_flag
 
 
+# Session setting declaring that the ledger read is already deduplicated (for
+# example the table written by ``write_deduplicated_ledger``); jobs then skip
+# their deduplication shuffle.
+DEDUPLICATED_CONF = "fiscalis.ledger.deduplicated"
+
+
 def deduplicate(df: DataFrame, key: str = "row_id",
                 columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per ``key``: repeated deliveries of a line are identical copies.
@@ -24,10 +30,15 @@ def deduplicate(df: DataFrame, key: str = "row_id",
     With ``columns``, only the key and those columns are kept and copies are
     dropped by a hash distinct over them: no sort, map-side combining, and
     filters on those columns run before the shuffle. Without, whole rows
-    are kept (one per key).
+    are kept (one per key). When the session declares the input already
+    deduplicated (``fiscalis.ledger.deduplicated=true``) only the
+    projection remains.
     """
-    if columns is not None:
-        wanted = [key, *[c for c in columns if c != key]]
+    wanted = None if columns is None else [key, *[c for c in columns if c != key]]
+    declared = df.sparkSession.conf.get(DEDUPLICATED_CONF, "false").lower() == "true"
+    if declared and key == "row_id":
+        return df if wanted is None else df.select(*wanted)
+    if wanted is not None:
         return df.select(*wanted).distinct()
     return df.dropDuplicates([key])
 

@@ -32,3 +32,16 @@ def test_no_python_udf_in_any_job(spark, sf001):
 def test_small_gazetteer_is_broadcast(spark, sf001):
     plan = _plan(dep.map_points(spark, sf001))
     assert "Broadcast" in plan
+
+
+def test_declared_clean_ledger_skips_the_dedup_shuffle(spark, sf001, scratch):
+    from fiscalis.plans import upkeep
+    upkeep.write_deduplicated_ledger(spark, sf001, f"{scratch}/budget_ledger.parquet")
+    before = dep.entity_benchmarks(spark, sf001)
+    spark.conf.set("fiscalis.ledger.deduplicated", "true")
+    try:
+        after = dep.entity_benchmarks(spark, scratch)
+        assert _plan(after).count("Exchange") < _plan(before).count("Exchange")
+        assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before.collect()))
+    finally:
+        spark.conf.unset("fiscalis.ledger.deduplicated")
