@@ -139,13 +139,15 @@ INDICATORS = (
 
 
 def benchmark_gaps(profile: DataFrame, benchmarks: config.Benchmarks = config.Benchmarks(),
-                   by: Sequence[str] = ()) -> DataFrame:
+                   by: Sequence[str] = (), polarity: dict[str, int] | None = None) -> DataFrame:
     """Five rows per profile: local value, benchmark, gap and verdict.
 
     A euro gap within 0.5 or a rate gap under 0.05 prints as zero and is
     neutral; otherwise the sign of the gap times the indicator's polarity
-    decides between favourable and unfavourable.
+    decides between favourable and unfavourable. ``polarity`` overrides the
+    default (+1 for every indicator but the spending ratio, -1).
     """
+    polarity = {name: pol for name, _, _, pol in INDICATORS} | dict(polarity or {})
     local = {"savings": "savings_per_head", "revenue": "revenue_per_head",
              "spending": "spending_per_head", "savings_rate": "savings_rate",
              "spending_ratio": "spending_ratio"}
@@ -153,8 +155,8 @@ def benchmark_gaps(profile: DataFrame, benchmarks: config.Benchmarks = config.Be
         F.struct(F.lit(name).alias("indicator"), F.lit(pos).alias("position"),
                  F.col(local[name]).alias("local_value"),
                  F.lit(float(getattr(benchmarks, name))).alias("benchmark"),
-                 F.lit(unit).alias("unit"), F.lit(pol).alias("polarity"))
-        for name, pos, unit, pol in INDICATORS])
+                 F.lit(unit).alias("unit"), F.lit(polarity[name]).alias("polarity"))
+        for name, pos, unit, _ in INDICATORS])
     gaps = profile.select(*by, F.inline(rows)).withColumn(
         "gap", F.col("local_value") - F.col("benchmark"))
     g = F.col("gap")

@@ -33,16 +33,27 @@ def savings_bands(main: DataFrame) -> DataFrame:
             .withColumn("band_label", band("per_capita", label=True)))
 
 
+def _match(left, right, collation: str | None):
+    """Exact equality by default; with a collation such as 'UNICODE_CI_AI', equality
+    that ignores case and accents (still an equi-join on the collation key)."""
+    if collation is None:
+        return left == right
+    return F.collate(left, collation) == F.collate(right, collation)
+
+
 def geocode(df: DataFrame, gazetteer: DataFrame,
-            default: tuple[float, float] = config.DEFAULT_POINT) -> DataFrame:
+            default: tuple[float, float] = config.DEFAULT_POINT,
+            collation: str | None = None) -> DataFrame:
     """Attach lat/lon by stripped upper-cased name; a miss gets the default point.
 
-    ``matched`` tells a real coordinate from the default one.
+    ``matched`` tells a real coordinate from the default one. Matching is
+    exact unless a ``collation`` is given ('UNICODE_CI_AI' lets 'PETITE-ÎLE'
+    find 'PETITE-ILE'); the gazetteer must then hold one row per collated key.
     """
     places = bounded_broadcast(gazetteer.select(
         F.col("name_key").alias("__key"), F.col("lat").alias("__lat"), F.col("lon").alias("__lon")))
     keyed = df.withColumn("name_key", gazetteer_key())
-    joined = keyed.join(places, keyed["name_key"] == places["__key"], "left")
+    joined = keyed.join(places, _match(keyed["name_key"], places["__key"], collation), "left")
     return (joined
             .withColumn("matched", F.col("__key").isNotNull())
             .withColumn("lat", F.coalesce(F.col("__lat"), F.lit(default[0])))
@@ -50,13 +61,17 @@ def geocode(df: DataFrame, gazetteer: DataFrame,
             .drop("__key", "__lat", "__lon"))
 
 
-def assign_zones(df: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach zone and zone order by upper-cased name; by default unzoned rows are dropped."""
+def assign_zones(df: DataFrame, zones: DataFrame, how: str = "inner",
+                 collation: str | None = None) -> DataFrame:
+    """Attach zone and zone order by upper-cased name; by default unzoned rows are dropped.
+
+    Matching is exact unless a ``collation`` is given (see :func:`geocode`).
+    """
     members = bounded_broadcast(
         zones.select(F.col("name_key").alias("__zkey"), "zone", "zone_order")
         .dropDuplicates(["__zkey"]))
     keyed = df.withColumn("__name_key", zone_key())
-    return (keyed.join(members, keyed["__name_key"] == members["__zkey"], how)
+    return (keyed.join(members, _match(keyed["__name_key"], members["__zkey"], collation), how)
             .drop("__name_key", "__zkey"))
 
 

@@ -1,4 +1,4 @@
-"""Jobs over one department: the analyses of the budget dashboard.
+"""Jobs over one department: the analyses a department's finance team reads.
 
 Each job takes a session and the folder holding the tables, reads what it
 needs and returns a lazy DataFrame. The selection is the department's latest

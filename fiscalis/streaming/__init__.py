@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming pipelines over the published ledger, with restartable sinks."""

@@ -193,3 +193,20 @@ def test_by_scope_equals_separate_runs(ledger):
         (alone,) = kpis.overview_kpis(main.where(F.col("fiscal_year") == year)).collect()
         assert together[year].savings_total_m == approx(alone.savings_total_m)
         assert together[year].population == approx(alone.population)
+
+
+def test_accent_insensitive_lookup_is_opt_in(spark, main2023):
+    pts = geo.map_points(main2023, golden.gazetteer(spark))
+    assert pts.where("not matched").count() == 1
+    rows = main2023.where(F.col("measure") == "Epargne brute")
+    coded = geo.geocode(rows, golden.gazetteer(spark), collation="UNICODE_CI_AI")
+    assert coded.where("not matched").count() == 0
+    zoned = geo.assign_zones(rows, golden.zones(spark), collation="UNICODE_CI_AI")
+    assert "Petite-Île" in {r.entity_name for r in zoned.collect()}
+
+
+def test_polarity_can_be_overridden(main2023):
+    prof = bm.local_profile(main2023)
+    got = {r.indicator: r.verdict
+           for r in bm.benchmark_gaps(prof, polarity={"spending": -1}).collect()}
+    assert got["spending"] == "favourable"

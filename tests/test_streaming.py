@@ -127,3 +127,13 @@ def test_threshold_rule_is_withdrawn_by_later_rows(spark, scratch):
     second.coalesce(1).write.mode("append").parquet(f"{src}/a")
     mon.write_budget_means(mon.ledger_stream(spark, f"{src}/a", schema=schema), out, cp)
     assert mon.read_threshold_alerts(spark, out).count() == 0
+
+
+def test_alert_state_can_expire_behind_a_watermark(spark, source, sf0001, scratch):
+    folder, _ = source
+    keys = mon.alert_keys_stream(mon.ledger_stream(spark, folder), delay="3650 days")
+    out, cp = f"{scratch}/out", f"{scratch}/cp"
+    mon.write_alert_stream(keys, out, cp)
+    ledger = spark.read.parquet(os.path.join(sf0001, "budget_ledger.parquet"))
+    want = upkeep.current_alert_keys(ledger)
+    assert _rows(spark.read.parquet(out), mon.ALERT_KEY) == _rows(want, mon.ALERT_KEY)
