@@ -24,7 +24,8 @@ def pair_savings_revenue(main: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     "First" is the lowest ``row_id`` of the entity's revenue rows in the scope.
     No revenue row gives revenue 0; a first row whose value is null gives
     null. The revenue side is reduced to one row per entity with a map-side
-    combined aggregate before the join, so a hot entity never lands whole in
+    combined hash aggregate (``min_by`` keeps the value at the lowest row_id,
+    null included) before the join, so a hot entity never lands whole in
     one task; adaptive execution splits a skewed savings partition.
     """
     keys = [*by, "entity_code"]
@@ -32,9 +33,8 @@ def pair_savings_revenue(main: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     first_revenue = (
         main.where(is_measure(config.REVENUE))
         .groupBy(*keys)
-        .agg(F.min(F.struct("row_id", "per_capita")).alias("__first"))
-        .select(*keys, F.col("__first.per_capita").alias("revenue_per_head"),
-                F.lit(True).alias("__has_revenue")))
+        .agg(F.min_by("per_capita", "row_id").alias("revenue_per_head"))
+        .withColumn("__has_revenue", F.lit(True)))
     paired = join_keys(savings, first_revenue, keys, "left", null_safe=list(by))
     return (paired
             .withColumn("revenue_per_head",

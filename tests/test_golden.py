@@ -210,3 +210,30 @@ def test_polarity_can_be_overridden(main2023):
     got = {r.indicator: r.verdict
            for r in bm.benchmark_gaps(prof, polarity={"spending": -1}).collect()}
     assert got["spending"] == "favourable"
+
+
+def test_first_revenue_row_null_drops_the_pair(spark):
+    # Invented rows: entity A's first revenue row (lowest row_id) is null.
+    rows = [(1, "A", "A", "Budget principal", "Epargne brute", 200.0),
+            (2, "A", "A", "Budget principal", "Recettes totales hors emprunts", None),
+            (3, "A", "A", "Budget principal", "Recettes totales hors emprunts", 900.0),
+            (4, "B", "B", "Budget principal", "Epargne brute", 100.0),
+            (5, "B", "B", "Budget principal", "Recettes totales hors emprunts", 800.0),
+            (6, "C", "C", "Budget principal", "Epargne brute", 50.0)]
+    df = spark.createDataFrame(rows, "row_id long, entity_code string, entity_name string, "
+                                     "budget_type string, measure string, per_capita double")
+    pairs = {r.entity_code: r.revenue_per_head for r in bm.pair_savings_revenue(df).collect()}
+    assert pairs == {"A": None, "B": 800.0, "C": 0.0}
+    kept = {r.entity_code for r in bm.entity_benchmarks(bm.pair_savings_revenue(df)).collect()}
+    assert kept == {"B"}
+
+
+def test_homonyms_are_never_merged(spark):
+    # Invented rows: two municipalities share a name but not a code.
+    rows = [(1, 2023, "974", "X1", "Saint-Louis", "Budget principal", "Epargne brute", 10.0, 5.0),
+            (2, 2023, "974", "X2", "Saint-Louis", "Budget principal", "Epargne brute", 20.0, 7.0)]
+    df = spark.createDataFrame(rows, "row_id long, fiscal_year int, department_code string, "
+                                     "entity_code string, entity_name string, budget_type string, "
+                                     "measure string, amount double, population double")
+    (row,) = kpis.overview_kpis(df).collect()
+    assert row.entity_count == 2 and row.population == 12.0
