@@ -11,7 +11,7 @@ from fiscalis.operators import models, sketches
 from fiscalis.operators import selection as sel_ops
 from fiscalis.operators import trends as tr
 from fiscalis.plans.national import SCOPE, national_main
-from fiscalis.sources.tables import LEDGER, read_table
+from fiscalis.sources.tables import LEDGER, materialize, read_table
 
 
 def approx_entity_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,10 @@ def approx_frequent_labels(spark: SparkSession, tables_dir: str,
 def peer_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
     """Peer clusters of municipalities by mean savings, revenue and financing per head."""
     cols = ("entity_code", "budget_type", "measure", "per_capita")
-    profiles = models.entity_profiles(national_main(spark, tables_dir, cols))
+    # One row per entity, written once: every k-means pass reads this copy
+    # instead of rescanning and deduplicating the ledger.
+    profiles = materialize(models.entity_profiles(national_main(spark, tables_dir, cols)),
+                           "entity-profiles")
     return models.peer_clusters(profiles, k=k).select(
         "entity_code", "cluster", "cluster_size", "iterations", *models.PROFILE)
 
@@ -52,7 +55,9 @@ def savings_forecast(spark: SparkSession, tables_dir: str, target_year: int = 20
     """Forecast of each municipality's main-budget savings per head for ``target_year``."""
     cols = ("entity_code", "fiscal_year", "budget_type", "measure", "per_capita")
     main = national_main(spark, tables_dir, cols)
-    values = tr.entity_year_values(main)
+    # Entity-year values, written once and read by the fitting and the forecast.
+    values = materialize(tr.entity_year_values(main).where(F.col("fiscal_year") < target_year),
+                         "entity-year-savings")
     return models.forecast(values, target_year)
 
 
