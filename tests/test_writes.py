@@ -111,3 +111,10 @@ def test_union_ledgers_replace(spark):
     assert both.count() == 4 and "extra" in both.columns
     replaced = {(r.entity_code, r.per_capita) for r in sel.union_ledgers([a, b], True).collect()}
     assert replaced == {("E", 9.0), ("F", 3.0)}
+
+
+def test_kept_department_scope_equals_lazy_scope(spark, sf0001):
+    kept = dep.department_scope(spark, sf0001, keep=True)
+    lazy = dep.department_scope(spark, sf0001)
+    assert kept.count() == lazy.count()
+    assert _sorted_rows(kept.select("row_id", "rural")) == _sorted_rows(lazy.select("row_id", "rural"))
