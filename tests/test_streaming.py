@@ -7,7 +7,6 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from fiscalis import config
 from fiscalis.operators import digests, selection as sel
