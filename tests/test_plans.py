@@ -45,3 +45,13 @@ def test_declared_clean_ledger_skips_the_dedup_shuffle(spark, sf001, scratch):
         assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before.collect()))
     finally:
         spark.conf.unset("fiscalis.ledger.deduplicated")
+
+
+def test_latest_year_prunes_year_partitions(spark, sf001, scratch):
+    from fiscalis.plans import upkeep
+    upkeep.write_deduplicated_ledger(spark, sf001, f"{scratch}/budget_ledger.parquet")
+    df = dep.entity_benchmarks(spark, scratch)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(fiscal_year" in plan
+    assert "= Subquery subquery" in plan
