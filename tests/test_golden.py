@@ -237,3 +237,14 @@ def test_homonyms_are_never_merged(spark):
                                      "measure string, amount double, population double")
     (row,) = kpis.overview_kpis(df).collect()
     assert row.entity_count == 2 and row.population == 12.0
+
+
+def test_distributed_positions_match_row_number(spark):
+    from pyspark.sql import Window
+    df = spark.range(0, 5000).select((F.col("id") % 3).cast("string").alias("g"),
+                                     ((F.col("id") * 7919) % 10007).alias("k"))
+    got = rankings.positions(df.repartition(13), ["g"], ["k"])
+    want = df.withColumn("position", F.row_number().over(
+        Window.partitionBy("g").orderBy("k")).cast("int"))
+    assert sorted(map(tuple, got.select("g", "k", "position").collect())) == \
+        sorted(map(tuple, want.collect()))
