@@ -118,3 +118,11 @@ def test_kept_department_scope_equals_lazy_scope(spark, sf0001):
     lazy = dep.department_scope(spark, sf0001)
     assert kept.count() == lazy.count()
     assert _sorted_rows(kept.select("row_id", "rural")) == _sorted_rows(lazy.select("row_id", "rural"))
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from fiscalis.__main__ import main
+    from fiscalis.plans.catalog import jobs
+    assert len(jobs()) >= 75
+    assert main(["local_profile", sf0001, "--out", scratch, "--department", "974"]) == 0
+    assert spark.read.parquet(scratch).count() == dep.local_profile(spark, sf0001).count()
