@@ -61,13 +61,16 @@ UNION ALL SELECT row_id, 'missing_population' FROM ledger WHERE population IS NU
 
 
 def _revisions(spark, tables_dir):
-    return sel_ops.deduplicate(read_table(spark, tables_dir, REVISIONS), "revision_id")
+    # Repeated deliveries of a revision are identical: the winner is a max and
+    # the revision count is a distinct count, so they need no separate pass.
+    return read_table(spark, tables_dir, REVISIONS)
 
 
 def merge_ledger_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger with the latest revision of each key replacing or adding its rows."""
-    ledger = sel_ops.deduplicate(_ledger(spark, tables_dir), columns=rev_ops.REVISION_COLUMNS)
-    return rev_ops.merge_revisions(ledger, _revisions(spark, tables_dir))
+    declared = spark.conf.get(sel_ops.DEDUPLICATED_CONF, "false").lower() == "true"
+    return rev_ops.merge_revisions(_ledger(spark, tables_dir), _revisions(spark, tables_dir),
+                                   deduplicate=not declared)
 
 
 def write_merged_ledger(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
@@ -102,9 +105,7 @@ SELECT 'revision', revision_id, {_MERGE_COLUMNS} FROM win
 
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of corrections: old and new value per head of every revised ledger key."""
-    ledger = sel_ops.deduplicate(_ledger(spark, tables_dir),
-                                 columns=(*rev_ops.KEY, "per_capita"))
-    return rev_ops.revision_changes(ledger, _revisions(spark, tables_dir))
+    return rev_ops.revision_changes(_ledger(spark, tables_dir), _revisions(spark, tables_dir))
 
 
 REVISION_CHANGES_SQL = _REVISED_SQL + """,

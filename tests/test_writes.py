@@ -58,7 +58,7 @@ def test_validation_splits_clean_and_quarantine(spark, odd, scratch):
 
 def test_merge_is_idempotent(spark, odd, scratch):
     merged = upkeep.write_merged_ledger(spark, odd, scratch)
-    revs = sel.deduplicate(spark.read.parquet(f"{odd}/ledger_revisions.parquet"), "revision_id")
+    revs = spark.read.parquet(f"{odd}/ledger_revisions.parquet")
     again = revisions.remerge(merged, revs)
     cols = ["source", "origin_id"]
     assert _sorted_rows(again.select(*cols)) == _sorted_rows(merged.select(*cols))
