@@ -136,3 +136,38 @@ def test_alert_state_can_expire_behind_a_watermark(spark, source, sf0001, scratc
     ledger = spark.read.parquet(os.path.join(sf0001, "budget_ledger.parquet"))
     want = upkeep.current_alert_keys(ledger)
     assert _rows(spark.read.parquet(out), mon.ALERT_KEY) == _rows(want, mon.ALERT_KEY)
+
+
+def test_late_row_counts_in_partials_but_not_in_emitted_day(spark, scratch):
+    # Invented ledger rows, one per day; a late row for an emitted day comes later.
+    schema = golden.SCHEMA
+
+    def row(row_id, day):
+        return (row_id, 2023, "974", "G", "E", "E", "B", "E", config.MAIN_BUDGET,
+                config.SAVINGS, 10.0, 1.0, 10.0, dt.datetime(2024, 1, day, 12))
+
+    src = f"{scratch}/src"
+    spark.createDataFrame([row(i, i) for i in range(1, 21)], schema).coalesce(1) \
+        .write.parquet(f"{src}")
+    closed_out, closed_cp = f"{scratch}/closed", f"{scratch}/closed_cp"
+    part_out, part_cp = f"{scratch}/parts", f"{scratch}/parts_cp"
+
+    def run_both():
+        stream = mon.ledger_stream(spark, src, schema=schema)
+        q = (mon.closed_day_digest_stream(stream, "1 day").writeStream.format("parquet")
+             .outputMode("append").option("checkpointLocation", closed_cp)
+             .trigger(availableNow=True).start(closed_out))
+        q.awaitTermination()
+        mon.digest_partials_stream(mon.ledger_stream(spark, src, schema=schema), part_out,
+                                   part_cp)
+
+    run_both()
+    day5 = dt.datetime(2024, 1, 5)
+    emitted = {r.period_start: r.rows_received for r in spark.read.parquet(closed_out).collect()}
+    assert emitted[day5] == 1
+    spark.createDataFrame([row(100, 5)], schema).coalesce(1).write.mode("append").parquet(src)
+    run_both()
+    emitted = {r.period_start: r.rows_received for r in spark.read.parquet(closed_out).collect()}
+    assert emitted[day5] == 1
+    totals = {r.period_start: r.rows_received for r in mon.read_digest(spark, part_out).collect()}
+    assert totals[day5] == 2
