@@ -60,10 +60,3 @@ def savings_forecast(spark: SparkSession, tables_dir: str, target_year: int = 20
                          "entity-year-savings")
     return models.forecast(values, target_year)
 
-
-APPROX_ENTITY_COUNT_SQL = """
-SELECT department_code, fiscal_year, CAST(count(DISTINCT entity_code) AS DOUBLE)
-  AS entity_count_estimate
-FROM budget_ledger WHERE fiscal_year IS NOT NULL AND budget_type = 'Budget principal'
-GROUP BY ALL
-"""

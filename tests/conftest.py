@@ -21,8 +21,9 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fiscalis-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) \
+            and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fiscalis-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -42,8 +43,20 @@ def odd():
     return os.path.join(data_root(), "odd")
 
 
+def local_work_path(spark, name):
+    """A fresh path under the session's work folder, as a plain local path.
+
+    Tests run Spark locally and also open these files with Python, which
+    does not understand a 'file:' URI.
+    """
+    from urllib.parse import urlparse
+
+    from fiscalis.session import new_work_path
+    path = new_work_path(spark, name)
+    return urlparse(path).path if path.startswith("file:") else path
+
+
 @pytest.fixture
 def scratch(spark):
     """A fresh folder under the session's work folder."""
-    from fiscalis.session import new_work_path
-    return new_work_path(spark, "test")
+    return local_work_path(spark, "test")

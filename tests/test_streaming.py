@@ -31,8 +31,8 @@ def _write_by_year(table, folder):
 
 @pytest.fixture(scope="module")
 def source(spark, sf0001):
-    from fiscalis.session import new_work_path
-    folder = new_work_path(spark, "stream-source")
+    from conftest import local_work_path
+    folder = local_work_path(spark, "stream-source")
     table = pq.read_table(os.path.join(sf0001, "budget_ledger.parquet"))
     _write_by_year(table, folder)
     return folder, table
