@@ -38,8 +38,8 @@ def peer_clusters(profiles: DataFrame, k: int = 6, seed: int = 42, max_iter: int
 
     k-means runs until the centres move less than ``tol`` or ``max_iter``
     passes; each pass is one distributed aggregate, with only the ``k``
-    centres broadcast. Adds ``cluster``, the cluster's size and the number
-    of passes it took.
+    centres broadcast. Adds ``cluster``, the cluster's size, the number of
+    passes it took and ``converged`` (false when ``max_iter`` stopped it).
     """
     assembled = VectorAssembler(inputCols=list(features), outputCol="__raw").transform(profiles)
     scaler = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True)
@@ -51,7 +51,8 @@ def peer_clusters(profiles: DataFrame, k: int = 6, seed: int = 42, max_iter: int
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (out.join(sizes, "cluster")
             .withColumn("cluster", F.col("cluster").cast("int"))
-            .withColumn("iterations", F.lit(iterations).cast("int")))
+            .withColumn("iterations", F.lit(iterations).cast("int"))
+            .withColumn("converged", F.lit(iterations < max_iter)))
 
 
 def _series_features(values: DataFrame, last_year: int, min_years: int) -> DataFrame:

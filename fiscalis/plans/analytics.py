@@ -48,7 +48,7 @@ def peer_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame
     profiles = materialize(models.entity_profiles(national_main(spark, tables_dir, cols)),
                            "entity-profiles")
     return models.peer_clusters(profiles, k=k).select(
-        "entity_code", "cluster", "cluster_size", "iterations", *models.PROFILE)
+        "entity_code", "cluster", "cluster_size", "iterations", "converged", *models.PROFILE)
 
 
 def savings_forecast(spark: SparkSession, tables_dir: str, target_year: int = 2023) -> DataFrame:

@@ -99,6 +99,7 @@ def test_clusters_are_converged(spark, sf001):
     profiles = models.entity_profiles(national_main(spark, sf001))
     out = models.peer_clusters(profiles, k=4).toPandas()
     assert out["entity_code"].is_unique
+    assert out["converged"].all()
     assert set(out["cluster"]) <= set(range(4))
     assert out.groupby("cluster").size().to_dict() == \
         out.groupby("cluster")["cluster_size"].first().to_dict()
