@@ -35,10 +35,12 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; else leave it to a shuffle join.
 
-    Meant for dimension tables (gazetteer, zones, header maps) whose size is
-    not fixed by the schema. The count reads Parquet metadata or a small
-    input, and beyond the bound the caller's join stays a sort-merge join
-    that adaptive execution may still convert at run time.
+    Meant for dimension tables read from storage (gazetteer, zones) whose
+    size is not fixed by the schema. The count stops after ``max_rows + 1``
+    rows, and beyond the bound the caller's join stays a sort-merge join
+    that adaptive execution may still convert at run time. Frames derived
+    from an aggregate are better left to adaptive execution, which measures
+    them before choosing.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
