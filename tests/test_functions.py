@@ -51,6 +51,7 @@ def test_service_rules_order(spark):
 
 
 def test_alert_message_and_thresholds(spark):
+    # Made-up savings rows at and around the thresholds.
     df = spark.createDataFrame(
         [(1, "Epargne brute", 300.5), (2, "Epargne brute", 300.0), (3, "Epargne brute", -100.0),
          (4, "Epargne brute", -1234.5), (5, "Epargne brute ", 999.0), (6, "Epargne brute", None)],
@@ -83,6 +84,7 @@ def test_gap_verdict_rate_bounds(spark):
 
 
 def test_savings_above_revenue_keeps_negative_spending(spark):
+    # A made-up pair for the test.
     df = spark.createDataFrame([(1, "E", "E", 500.0, 400.0)],
                                "row_id long, entity_code string, entity_name string, "
                                "per_capita double, revenue_per_head double")

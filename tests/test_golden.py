@@ -164,6 +164,7 @@ def test_member_filters(ledger):
 
 
 def test_member_filter_from_dataframe(spark, ledger):
+    # A made-up selection list.
     chosen = spark.createDataFrame([("Cilaos",), ("Le Port",)], "code string")
     rows = sel.selection(ledger, entities=chosen)
     assert {r[0] for r in rows.select("entity_code").distinct().collect()} == {"Cilaos", "Le Port"}
@@ -240,6 +241,7 @@ def test_homonyms_are_never_merged(spark):
 
 
 def test_distributed_positions_match_row_number(spark):
+    # Generated keys, made up for the test.
     from pyspark.sql import Window
     df = spark.range(0, 5000).select((F.col("id") % 3).cast("string").alias("g"),
                                      ((F.col("id") * 7919) % 10007).alias("k"))

@@ -31,6 +31,7 @@ def test_export_round_trip(spark, odd, scratch):
 
 
 def test_export_keeps_quotes_separators_and_empty_text(spark, scratch):
+    # Made-up values with separators, quotes, a line break and empty text.
     schema = "a string, b string, c double"
     df = spark.createDataFrame([('x, "y"', "", 1.5), ("line\nbreak", None, None),
                                 (" padded ", "ok", 12345678.9)], schema)
@@ -91,6 +92,7 @@ def test_one_report_per_scope(spark, sf0001, scratch):
 
 
 def test_report_without_alerts_says_so(spark):
+    # A made-up one-row selection for the test.
     sel_rows = spark.createDataFrame(
         [(1, 2023, "974", "E", "E", "B", config.MAIN_BUDGET, config.SAVINGS, 100.0, 10.0, 10.0)],
         "row_id long, fiscal_year int, department_code string, entity_code string, "
@@ -102,6 +104,7 @@ def test_report_without_alerts_says_so(spark):
 
 
 def test_union_ledgers_replace(spark):
+    # Made-up ledgers for the test.
     schema = ("fiscal_year int, entity_code string, budget_id string, measure string, "
               "per_capita double")
     a = spark.createDataFrame([(2023, "E", "B", "m", 1.0), (2023, "E", "B", "m", 2.0),
