@@ -171,3 +171,19 @@ def test_late_row_counts_in_partials_but_not_in_emitted_day(spark, scratch):
     assert emitted[day5] == 1
     totals = {r.period_start: r.rows_received for r in mon.read_digest(spark, part_out).collect()}
     assert totals[day5] == 2
+
+
+def test_streams_run_on_the_rocksdb_state_store(spark, sf0001):
+    from fiscalis.plans import streams
+    from fiscalis.session import DEFAULT_CONF
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, DEFAULT_CONF[key])
+    try:
+        got = streams.stream_ledger_ingest(spark, sf0001)
+        assert got.count() == upkeep.deduplicate_ledger(spark, sf0001).count()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
