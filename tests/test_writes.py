@@ -129,3 +129,13 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     assert len(jobs()) >= 75
     assert main(["local_profile", sf0001, "--out", scratch, "--department", "974"]) == 0
     assert spark.read.parquet(scratch).count() == dep.local_profile(spark, sf0001).count()
+
+
+def test_department_without_rows_gives_empty_results(spark, sf0001):
+    from fiscalis.plans.catalog import jobs
+    one_row = {"alert_count"}
+    for name, job in jobs().items():
+        if job.__module__ != "fiscalis.plans.department":
+            continue
+        n = job(spark, sf0001, department="no such code").count()
+        assert n == (1 if name in one_row else 0), name
