@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of tables and write its result.
 
-    spark-submit --py-files fiscalis.zip -m fiscalis entity_benchmarks \\
+    python -m fiscalis entity_benchmarks /data/tables --out /data/out/entity_benchmarks
+    spark-submit --py-files fiscalis.zip fiscalis/__main__.py entity_benchmarks \\
         s3a://bucket/tables --out s3a://bucket/out/entity_benchmarks
 
 ``--list`` prints the job names. The output is Parquet unless ``--format csv``.
