@@ -182,6 +182,9 @@ def _may_link(threshold: float) -> Column:
 def near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
+    ``text_key`` (a hash of the text) and ``is_first`` follow: the latter marks
+    the document of each group that has the smallest id.
+
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Words are
     runs without white space, A-Z lower-cased. Documents link when their sets of
     ``length``-word shingles reach the Jaccard similarity ``threshold``;
@@ -230,7 +233,22 @@ def near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.75) -
 
     labelled = sets.join(found, F.col("key") == F.col("node"), "left") \
         .withColumn("class", F.when(F.col("size") > 0, F.coalesce("component", "key")))
-    smallest = labelled.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return labelled.select("doc_id", "size", "class").join(smallest, "class", "left").select(
+    smallest = labelled.where("size > 0").groupBy("class").agg(
+        F.min("doc_id").alias("component_id"), F.min(F.struct("doc_id", "text_key")).alias("first"))
+    own = F.struct("doc_id", "text_key")
+    return labelled.select("doc_id", "text_key", "size", "class").join(smallest, "class", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_key", ((F.col("size") == 0) | own.eqNullSafe(F.col("first"))).alias("is_first"))
+
+
+def without_near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.75) -> DataFrame:
+    """One document of each group that :func:`near_duplicates` finds, with the columns of ``docs``.
+
+    The one with the smallest id stays. Rows with the same id and text are one document.
+    """
+    first = near_duplicates(docs, length, threshold).where("is_first").select("doc_id", "text_key").distinct() \
+        .toDF("first_id", "first_key")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_key"))
+    kept = rows.join(first, F.col("row_id").eqNullSafe(F.col("first_id")) & (F.col("row_key") == F.col("first_key")))
+    return kept.dropDuplicates(["row_id", "row_key"]).select("row.*")

@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
+STEM = 5    # letters of a stem
 BLOCK = 64  # examples in a block of the index
 
 
@@ -33,8 +35,21 @@ class Settings:
     prior_weight: float = 0.5        # how much the label's share counts beside the votes
 
 
-def words(text: str | None) -> list[str]:
-    return WORDS.findall(text.lower()) if text else []
+def terms_of(text: str | None) -> list[str]:
+    """The words of a text, and the stems (first letters and a star) of longer ones."""
+    words = WORDS.findall(text.lower()) if text else []
+    return words + [w[:STEM] + "*" for w in words if len(w) > STEM]
+
+
+def contexts(text: str | None) -> dict[str, tuple[int, int]]:
+    """Per term: how often it stands in the text, and a hash of the words around its first place."""
+    words = WORDS.findall(text.lower()) if text else []
+    out: dict[str, tuple[int, int]] = {}
+    for i, word in enumerate(words):
+        for term in (word, word[:STEM] + "*")[:1 + (len(word) > STEM)]:
+            n, around = out.get(term) or (0, crc32(" ".join(words[max(i - 1, 0):i] + words[i + 1:i + 2]).encode()))
+            out[term] = n + 1, around
+    return out
 
 
 class ExampleIndex:
@@ -77,7 +92,7 @@ class ExampleIndex:
 
     def score(self, text: str | None) -> tuple[float, list]:
         """Probability of the label and the ids of the three nearest examples."""
-        counts = Counter(w for w in words(text) if w in self.idf)
+        counts = Counter(t for t in terms_of(text) if t in self.idf)
         key = tuple(sorted(counts.items()))
         if key not in self.seen:
             found, cosines = self.nearest(counts) if counts else (np.empty(0, np.int64), np.empty(0))
@@ -121,16 +136,18 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, settings: Settings =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, t, term, c) for i, t, text in zip(*(batch.column(c).to_pylist() for c in range(3)))
-                    for term, c in (Counter(words(text)) or {"": 1}).items()]
+            rows = [(i, t, term, n, around) for i, t, text in zip(*(batch.column(c).to_pylist() for c in range(3)))
+                    for term, (n, around) in (contexts(text) or {"": (1, 0)}).items()]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "toxic", "term", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "toxic", "term", "n", "around"])
 
     terms = sample.select(F.col("doc_id").cast("string"), F.col("toxic").cast("long"), "text").mapInArrow(
-        count, "doc_id string, toxic long, term string, n long").persist()
+        count, "doc_id string, toxic long, term string, n long, around long").persist()
     sizes = {row["toxic"]: row["n"] for row in terms.groupBy("toxic").agg(F.count_distinct("doc_id").alias("n")).collect()}
     n = {1: sizes.get(1, 0), 0: sizes.get(0, 0)}
-    per_term = terms.where("term <> ''").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    # Copies of one document repeat its rare words among the same neighbours; those count once.
+    per_term = terms.where("term <> ''").select("term", "toxic", "around").distinct() \
+        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     vocabulary = _marking_terms(per_term.where("toxic + clean > 1").collect(), n, settings) if all(n.values()) else []
     held = terms.where(F.col("term").isin(vocabulary)).collect() if vocabulary else []
     terms.unpersist()
@@ -152,7 +169,7 @@ def document_weights(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]
         found, n = Counter(), 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found.update(wanted.intersection(words(text)))
+                found.update(wanted.intersection(terms_of(text)))
                 n += 1
         found[""] = n
         yield pa.RecordBatch.from_arrays([pa.array(list(found)), pa.array(list(found.values()), pa.int64())], ["term", "n"])
