@@ -10,7 +10,8 @@ find them without one array over the whole corpus:
    cut out. Equal segments become one row before they are shuffled, so a passage
    in a third of all documents is no heavier than others.
 3. Segments with the same anchor meet in one shard, whose suffix array puts equal
-   passages next to each other.
+   passages next to each other. Where one anchor's segments would overfill a
+   shard, their strings are counted by hash instead.
 4. The byte ranges found are joined to the documents and cut out.
 """
 
@@ -28,7 +29,7 @@ from fiscalis.llm.suffix_array import repeats_previous, suffix_array
 from fiscalis.sources.tables import materialize
 
 ANCHOR = 50                # bytes of an anchor
-SHARD_BYTES = 6_000_000    # bytes of segments per suffix array
+SHARD_BYTES = 1_500_000    # bytes of segments per suffix array
 PIECE = 1 << 22            # longer texts are searched for anchors in pieces of this size
 
 
@@ -116,13 +117,44 @@ def _search(length: int):
 
 def _merged(ranges: Column) -> Column:
     """Ranges in order, those that touch or overlap joined."""
-    def add(done: Column, new: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["begin"].alias("begin"), F.greatest(last["end"], new["end"]).alias("end"))
-        return F.when(new["begin"] <= last["end"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined))) \
-            .otherwise(F.concat(done, F.array(new)))
+    state = "struct<done:array<struct<begin:bigint,end:bigint>>,begin:bigint,end:bigint>"
+    closed = lambda s: F.when(s["end"].isNull(), s["done"]).otherwise(
+        F.concat(s["done"], F.array(F.struct(s["begin"].alias("begin"), s["end"].alias("end")))))
 
-    return F.aggregate(F.array_sort(ranges), F.array().cast("array<struct<begin:bigint,end:bigint>>"), add)
+    def add(s: Column, new: Column) -> Column:
+        grown = F.struct(s["done"].alias("done"), s["begin"].alias("begin"), F.greatest(s["end"], new["end"]).alias("end"))
+        opened = F.struct(closed(s).alias("done"), new["begin"].alias("begin"), new["end"].alias("end"))
+        return F.when(new["begin"] <= s["end"], grown).otherwise(opened)
+
+    nothing = F.struct(F.array().alias("done"), F.lit(None).alias("begin"), F.lit(None).alias("end")).cast(state)
+    return F.aggregate(F.array_sort(ranges), nothing, add, closed)
+
+
+def _windows(length: int):
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A hash of every string of ``length`` bytes in the segments, with a number for its place in the corpus."""
+        for batch in batches:
+            for i, (segment, copies, key, start, data) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+                sums = W.prefix_hashes(np.frombuffer(data, np.uint8))
+                at = np.arange(len(data) - length + 1)
+                if len(at):
+                    place = W.mix(np.array([key], np.int64).view(np.uint64)) + (start + at).astype(np.uint64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), segment)), pa.array(at), pa.array(W.span_hashes(sums, at, at + length).view(np.int64)),
+                         pa.array(place.view(np.int64)), pa.array(np.full(len(at), copies))], ["segment", "begin", "window", "place", "copies"])
+    return windows
+
+
+def _search_common(segments: DataFrame, length: int) -> DataFrame:
+    """What :func:`_search` finds, for segments whose anchor is too common for one shard.
+
+    Their strings are counted by hash instead, which spreads evenly whatever they share.
+    """
+    rows = segments.select("segment", "copies", "text_key", "start", "bytes").mapInArrow(
+        _windows(length), "segment long, begin long, window long, place long, copies long")
+    repeated = rows.groupBy("window").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.max("copies").alias("most")) \
+        .where("low <> high OR most > 1").select("window")
+    return rows.join(repeated, "window").select("segment", "begin", (F.col("begin") + length).alias("end"))
 
 
 def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -151,8 +183,11 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
         F.round(F.sum(1 / F.col("rows"))).cast("long").alias("copies"), F.min("text_key").alias("text_key"),
         F.min("start").alias("start"), F.min("anchor").alias("anchor"), F.any_value("bytes").alias("bytes"))
     size = segments.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    shards = distinct.withColumn("shard", F.pmod("anchor", F.lit(size // SHARD_BYTES + 1)))
-    found = shards.groupBy("shard").applyInArrow(_search(length), "segment long, begin long, end long")
+    distinct = materialize(distinct, "distinct-segments")
+    common = distinct.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") > SHARD_BYTES).select("anchor")
+    found = distinct.join(common, "anchor", "left_anti").withColumn("shard", F.pmod("anchor", F.lit(size // SHARD_BYTES + 1))) \
+        .groupBy("shard").applyInArrow(_search(length), "segment long, begin long, end long") \
+        .union(_search_common(distinct.join(common, "anchor"), length))
     parts = segments.select("segment", "text_key", "start").join(found, "segment") \
         .select("text_key", F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")).alias("range"))
     whole = texts.where((F.col("copies") > 1) & (F.col("size") >= length)) \

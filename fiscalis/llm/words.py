@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000  # texts are worked on in slices of about this size, to bound memory
+SLICE_BYTES = 1_000_000  # texts are worked on in slices of about this size, to bound memory
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
