@@ -11,7 +11,8 @@
 
 Copies and near copies may make up a third of a corpus, so pairs are not listed
 within them. The first pass compares every set with one leader of its group and
-every group with one leader per prefix shingle. The second pass lists only pairs
+every group with one leader per prefix shingle: the holder in which it stands
+earliest, which has the fewest shingles of its own and so is most like the rest. The second pass lists only pairs
 that are not yet connected, until no link is left to find.
 """
 
@@ -172,11 +173,12 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, thr
 
 
 def _may_link(threshold: float) -> Column:
-    """Whether sizes and places of a shared shingle allow the similarity of sets x and y."""
-    size_x, size_y, place_x, place_y = (F.col(c) for c in ("x.size", "y.size", "x.place", "y.place"))
-    most = F.least(size_x - place_x, size_y - place_y) + F.least(place_x, place_y)
-    need = threshold / (1 + threshold) * (size_x + size_y) - 1e-6
-    return most >= need
+    """Whether sets x and y can be similar if this is the first shingle of their order that both hold.
+
+    Similar sets pass at their first common shingle: all that they share comes from there on.
+    """
+    shared = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    return shared >= threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) - 1e-6
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -204,7 +206,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.75) -
 
     # First pass: members with the leader of their band, bands with one band per shared shingle.
     inside = nodes.select("band", "key").join(bands, "band").where("key <> leader").select(F.col("key").alias("a"), F.col("leader").alias("b"))
-    firsts = shared.groupBy("shingle").agg(F.min(F.struct("band", "leader", "size", "place")).alias("f")).select("shingle", "f.*")
+    firsts = shared.groupBy("shingle").agg(F.min(F.struct("place", "band", "leader", "size")).alias("f")).select("shingle", "f.*")
     across = shared.alias("x").join(firsts.alias("y"), "shingle").where("x.band <> y.band").where(_may_link(threshold)) \
         .select(F.col("x.leader").alias("a"), F.col("y.leader").alias("b"))
     tried = materialize(inside.union(across).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")

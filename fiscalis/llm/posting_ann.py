@@ -25,8 +25,8 @@ class Settings:
     sample: int = 20_000        # vectors that the centroids are fitted on, at most
     max_lists: int = 1024
     copies: int = 4             # lists that a vector may stand in
-    boundary: float = 1.05      # how much farther than the nearest list the others may be
-    reach: float = 1.12         # the same for the lists that a query searches
+    boundary: float = 1.15      # how much farther than the nearest list the others may be
+    reach: float = 1.15         # the same for the lists that a query searches
     links: int = 12             # neighbours of a centroid in the graph
     piece: int = 500            # rows of a list in one piece, and queries that meet it at once
 

@@ -38,7 +38,9 @@ UNWANTED_HOSTS = (
     "cheap-pills", "pills-online", "discount-pharmacy", "cheap-meds", "viagra-shop", "adult-x", "adult-videos",
     "xxx-movies", "porn-tube", "sex-cams", "hot-xxx", "spam-farm", "link-farm", "seo-spam", "ads-track", "ad-tracker",
     "click-ads", "popup-ads", "track-pixel", "free-money", "win-prize", "lottery-winner", "payday-loans", "cheap-replica",
-    "warez-crack", "torrent-keygen", "malware-download")
+    "warez-crack", "torrent-keygen", "malware-download", "casino-bonus", "mega-casino", "casino-slots", "vegas-casino",
+    "casino-spins", "win-jackpot", "slots-win", "poker-win", "bets-online", "pills-express", "diet-pills", "adult-chat",
+    "ads-server", "spam-mailer", "free-xxx", "free-ringtones", "cash-advance", "replica-watches", "cheap-viagra", "bingo-bonus")
 ORDINARY_HOSTS = (
     "library", "university", "museum", "townhall", "weather", "gardening", "history", "recipes", "school-news", "physics",
     "open-data", "city-council", "hospital", "orchestra", "mathematics", "the-daily", "nature", "travel-notes", "astronomy",
