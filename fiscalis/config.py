@@ -35,7 +35,7 @@ ALERT_INDICATOR = "Épargne brute"
 DANGER_MESSAGE_PREFIX = "Épargne brute très faible : "
 POSITIVE_MESSAGE_PREFIX = "Épargne brute exceptionnelle : "
 MESSAGE_SUFFIX = " €/hab"
-NO_ALERT_TEXT = "Aucune alerte critique détectée."
+NO_ALERT_TEXT = "Tous les budgets du périmètre restent dans les seuils."
 
 # Annex-budget services: keyword searched in the lower-cased label, first match wins.
 SERVICE_RULES = (
@@ -94,8 +94,7 @@ class RadarScales:
 class ReportConfig:
     """Fixed parts of the rendered summary report."""
 
-    title: str = "Rapport d'analyse financière des communes"
-    format_label: str = "Texte"
+    title: str = "Épargne des communes"
     first_alerts: int = 5
     benchmarks: Benchmarks = field(default_factory=Benchmarks)
     thresholds: Thresholds = field(default_factory=Thresholds)

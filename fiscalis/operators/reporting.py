@@ -84,42 +84,27 @@ def _signed_integer(c):
 
 def report_text(figures: DataFrame, report_date: dt.date, by: Sequence[str] = ("fiscal_year",),
                 cfg: config.ReportConfig = config.ReportConfig()) -> DataFrame:
-    """Render each scope's figures as one text document, alerts last.
+    """Render each scope's figures as one text document.
 
-    The text has fixed sections: title, date and format, key figures,
-    benchmark comparison and up to ``cfg.first_alerts`` alerts, or a line
-    saying that none was raised.
+    A heading names the scope and the day, one paragraph sets the savings
+    against the reference, and a numbered list gives the first alerts.
     """
     by = list(by)
-    scope_label = F.concat_ws(" / ", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in by])
-    alert_lines = F.transform(
-        "first_alerts",
-        lambda a: F.concat(F.lit("- "), F.coalesce(a["entity_name"], F.lit("-")), F.lit(": "),
-                           a["message"]))
-    alerts_block = F.when(F.size("first_alerts") > 0, F.array_join(alert_lines, "\n")).otherwise(
-        F.lit(config.NO_ALERT_TEXT))
+    scope = F.concat_ws(", ", *[F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in by])
+    numbered = F.transform("first_alerts", lambda a, i: F.concat(
+        (i + 1).cast("string"), F.lit(". "), a["message"],
+        F.when(a["entity_name"].isNull(), "").otherwise(F.concat(F.lit(" ("), a["entity_name"], F.lit(")")))))
+    mean = F.when(F.col("savings_per_head").isNull(), "Aucune épargne par habitant n'est publiée.").otherwise(F.concat(
+        F.lit("Chaque habitant y représente en moyenne "), grouped_integer("savings_per_head"),
+        F.lit(" € d'épargne, contre "), grouped_integer("benchmark"), F.lit(" € attendus ("), _signed_integer("gap"), F.lit(" €).")))
     text = F.concat_ws(
-        "\n",
-        F.concat(F.lit(f"# {cfg.title} - "), scope_label),
-        F.lit(f"Date : {report_date.strftime('%d/%m/%Y')}"),
-        F.lit(f"Format : {cfg.format_label}"),
-        F.lit(""),
-        F.lit("## Indicateurs clés"),
-        F.concat(F.lit("- Communes analysées : "), F.col("entity_count").cast("string")),
-        F.concat(F.lit("- Population totale : "), population_text("population_row_sum")),
-        F.concat(F.lit("- Épargne brute totale : "),
-                 F.format_number(F.col("savings_total_m"), 1), F.lit(" M€")),
-        F.lit(""),
-        F.lit("## Comparaison avec la référence"),
-        F.concat(F.lit("- Épargne brute moyenne : "),
-                 F.coalesce(grouped_integer("savings_per_head"), F.lit("-")), F.lit(" €/hab")),
-        F.concat(F.lit("- Référence : "), grouped_integer("benchmark"), F.lit(" €/hab")),
-        F.concat(F.lit("- Écart : "), F.coalesce(_signed_integer("gap"), F.lit("-")),
-                 F.lit(" €/hab")),
-        F.lit(""),
-        F.concat(F.lit("## Alertes principales ("), F.col("alert_count").cast("string"),
-                 F.lit(")")),
-        alerts_block)
+        "\n\n",
+        F.concat(F.lit(f"{cfg.title}, {report_date.isoformat()} : "), scope),
+        F.concat(F.lit("Le périmètre réunit "), F.col("entity_count").cast("string"), F.lit(" communes et dégage "),
+                 F.format_number(F.col("savings_total_m"), 1), F.lit(" M€ d'épargne (population cumulée des lignes : "),
+                 population_text("population_row_sum"), F.lit("). "), mean),
+        F.when(F.size("first_alerts") == 0, config.NO_ALERT_TEXT).otherwise(F.concat(
+            F.col("alert_count").cast("string"), F.lit(" budgets à examiner, dont :\n"), F.array_join(numbered, "\n"))))
     return figures.select(*by, F.lit(report_date).alias("report_date"), text.alias("report_text"))
 
 

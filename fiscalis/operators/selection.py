@@ -17,10 +17,19 @@ from fiscalis import config
 from fiscalis.functions.columns import is_annex, is_main, is_measure, normalize_flag
 
 
-# Session setting declaring that the ledger read is already deduplicated (for
-# example the table written by ``write_deduplicated_ledger``); jobs then skip
-# their deduplication shuffle.
-DEDUPLICATED_CONF = "fiscalis.ledger.deduplicated"
+# Mark on the key column of a table without repeated deliveries. It is stored with
+# the table (``write_deduplicated_ledger`` sets it), so jobs skip the
+# deduplication shuffle for that table only.
+UNIQUE = "unique_rows"
+
+
+def mark_unique(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Mark ``df``, which holds one row per ``key``, for storing."""
+    return df.withMetadata(key, {UNIQUE: True})
+
+
+def is_marked_unique(df: DataFrame, key: str = "row_id") -> bool:
+    return key in df.columns and bool(df.schema[key].metadata.get(UNIQUE))
 
 
 def deduplicate(df: DataFrame, key: str = "row_id",
@@ -30,13 +39,11 @@ def deduplicate(df: DataFrame, key: str = "row_id",
     With ``columns``, only the key and those columns are kept and copies are
     dropped by a hash distinct over them: no sort, map-side combining, and
     filters on those columns run before the shuffle. Without, whole rows
-    are kept (one per key). When the session declares the input already
-    deduplicated (``fiscalis.ledger.deduplicated=true``) only the
-    projection remains.
+    are kept (one per key). For a table stored with the mark of unique rows
+    only the projection remains.
     """
     wanted = None if columns is None else [key, *[c for c in columns if c != key]]
-    declared = df.sparkSession.conf.get(DEDUPLICATED_CONF, "false").lower() == "true"
-    if declared and key == "row_id":
+    if is_marked_unique(df, key):
         return df if wanted is None else df.select(*wanted)
     if wanted is not None:
         return df.select(*wanted).distinct()
@@ -155,6 +162,9 @@ def union_ledgers(frames: Sequence[DataFrame], replace: bool = False,
     for f in tagged[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     if replace:
+        # A row with a null key part has no counterpart that could replace it.
+        partial = F.greatest(*[F.col(k).isNull() for k in key])
         winners = out.groupBy(*key).agg(F.max("__frame").alias("__frame"))
-        out = out.join(winners, [*key, "__frame"], "left_semi")
+        out = out.where(~partial).join(winners, [*key, "__frame"], "left_semi").select(*out.columns) \
+            .unionByName(out.where(partial))
     return out.drop("__frame")

@@ -32,7 +32,7 @@ def jobs() -> dict[str, Job]:
                    "national_trends", "national_trend_changes", "national_profile_by_stratum",
                    "group_summary", "entity_measure_matrix", "band_counts", "homonym_entities"],
         ingest: ["ingest_ledger_extracts", "extract_file_report", "header_mapping_report",
-                 "rejected_extract_files"],
+                 "rejected_extract_files", "extract_benchmarks", "combined_ledger"],
         upkeep: ["deduplicate_ledger", "validate_ledger", "merge_ledger_revisions",
                  "revision_changes", "stale_sent_alerts", "daily_digest", "weekly_digest",
                  "monthly_digest", "quarterly_digest"],

@@ -280,8 +280,8 @@ SELECT row_id, fiscal_year, group_name, entity_code, entity_name, budget_id, bud
 
 def filter_options(spark: SparkSession, tables_dir: str, department: str = DEPT) -> DataFrame:
     """Years, groups and entities a user can filter on, in display order."""
-    return kpis.filter_options(sel_ops.department_rows(
-        _ledger(spark, tables_dir), department, ("fiscal_year", "group_name", "entity_name")))
+    # Distinct values and lowest row ids are the same with or without repeated deliveries.
+    return kpis.filter_options(sel_ops.filter_department(_ledger(spark, tables_dir), department))
 
 
 FILTER_OPTIONS_SQL = SCOPES_SQL + """

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fiscalis import config
+from fiscalis.operators.selection import deduplicate, union_ledgers
+from fiscalis.plans import national
+from fiscalis.session import new_work_path
 from fiscalis.sources import extracts
-from fiscalis.sources.tables import CSV_LINES, read_table, write_table
+from fiscalis.sources.tables import CSV_LINES, LEDGER, read_table, table_path, write_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,11 +22,28 @@ def ingest_ledger_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_ingested_ledger(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Ingest the extracts and write them as a table partitioned by fiscal year; return it."""
-    write_table(ingest_ledger_extracts(spark, tables_dir), path, ("fiscal_year",))
+    """Ingest the extracts and write them as a ledger partitioned by fiscal year; return it.
+
+    With a path that ends in ``budget_ledger.parquet``, its folder serves every
+    analysis as a folder of tables.
+    """
+    write_table(extracts.as_ledger(ingest_ledger_extracts(spark, tables_dir)), path, ("fiscal_year",))
     return spark.read.parquet(path)
 
 
+def extract_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the municipalities of freshly ingested extracts with the savings reference, every department and year."""
+    folder = new_work_path(spark, "ingested")
+    write_ingested_ledger(spark, tables_dir, table_path(folder, LEDGER))
+    return national.national_entity_benchmarks(spark, folder)
+
+
+def combined_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored ledger and the extracts as one; an extract's rows replace those with the same key."""
+    stored = deduplicate(read_table(spark, tables_dir, LEDGER), columns=config.LEDGER_COLUMNS)
+    return union_ledgers([stored, extracts.as_ledger(ingest_ledger_extracts(spark, tables_dir))], replace=True)
+
+
 def extract_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extract file: encoding, header fit, damaged lines and accept/reject status."""
     return extracts.extract_file_report(_lines(spark, tables_dir))

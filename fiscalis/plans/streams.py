@@ -2,7 +2,8 @@
 
 Each job takes the folder of tables, streams the ledger table, and returns
 the final state of its sink read back as a batch DataFrame. Output and
-checkpoint live under the shared work folder unless given; running a job
+checkpoint live under the shared work folder unless given; the checkpoint of a
+given output lies beside it. Running a job
 again with the same checkpoint processes only new files.
 """
 
@@ -16,10 +17,11 @@ from fiscalis.streaming import monitoring as mon
 
 
 def _paths(spark, name, out_path, checkpoint):
-    if out_path and checkpoint:
-        return out_path, checkpoint
-    fresh_out, fresh_cp = mon.stream_paths(spark, name)
-    return out_path or fresh_out, checkpoint or fresh_cp
+    if checkpoint and not out_path:
+        raise ValueError("a checkpoint belongs to an output: give out_path too")
+    if out_path:
+        return out_path, checkpoint or out_path.rstrip("/") + "-checkpoint"
+    return mon.stream_paths(spark, name)
 
 
 def stream_ledger_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None,

@@ -25,7 +25,7 @@ def deduplicate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_deduplicated_ledger(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Write the deduplicated ledger partitioned by fiscal year; return the written table."""
-    write_table(deduplicate_ledger(spark, tables_dir), path, ("fiscal_year",))
+    write_table(sel_ops.mark_unique(deduplicate_ledger(spark, tables_dir)), path, ("fiscal_year",))
     return spark.read.parquet(path)
 
 
@@ -68,9 +68,9 @@ def _revisions(spark, tables_dir):
 
 def merge_ledger_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger with the latest revision of each key replacing or adding its rows."""
-    declared = spark.conf.get(sel_ops.DEDUPLICATED_CONF, "false").lower() == "true"
-    return rev_ops.merge_revisions(_ledger(spark, tables_dir), _revisions(spark, tables_dir),
-                                   deduplicate=not declared)
+    ledger = _ledger(spark, tables_dir)
+    return rev_ops.merge_revisions(ledger, _revisions(spark, tables_dir),
+                                   deduplicate=not sel_ops.is_marked_unique(ledger))
 
 
 def write_merged_ledger(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:

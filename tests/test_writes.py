@@ -84,8 +84,8 @@ def test_one_report_per_scope(spark, sf0001, scratch):
     scopes = nat.national_main(spark, sf0001).select("department_code", "fiscal_year").distinct()
     assert n == scopes.count()
     one = reports.where((F.col("department_code") == "974")).orderBy(F.desc("fiscal_year")).first()
-    assert "Date : 01/06/2024" in one.report_text
-    assert "Épargne brute totale" in one.report_text
+    assert "2024-06-01" in one.report_text
+    assert "M€ d'épargne" in one.report_text
     reporting.write_reports(reports, scratch, ["department_code", "fiscal_year"])
     written = spark.read.text(scratch)
     assert written.select("department_code", "fiscal_year").distinct().count() == n
