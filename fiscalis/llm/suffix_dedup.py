@@ -11,7 +11,7 @@ find them without one array over the whole corpus:
    in a third of all documents is no heavier than others.
 3. Segments with the same anchor meet in one shard, whose suffix array puts equal
    passages next to each other. Where one anchor's segments would overfill a
-   shard, their strings are counted by hash instead.
+   shard, longer anchors take its place and are counted by hash instead.
 4. The byte ranges found are joined to the documents and cut out.
 """
 
@@ -29,6 +29,7 @@ from fiscalis.llm.suffix_array import repeats_previous, suffix_array
 from fiscalis.sources.tables import materialize
 
 ANCHOR = 50                # bytes of an anchor
+MARGIN = 25                # bytes by which a long anchor is shorter than a passage
 SHARD_BYTES = 1_500_000    # bytes of segments per suffix array
 PIECE = 1 << 22            # longer texts are searched for anchors in pieces of this size
 
@@ -130,31 +131,69 @@ def _merged(ranges: Column) -> Column:
     return F.aggregate(F.array_sort(ranges), nothing, add, closed)
 
 
+def _places(key: int, start: int, at: np.ndarray) -> pa.Array:
+    """Numbers that stand for places in the corpus."""
+    return pa.array((W.mix(np.array([key], np.int64).view(np.uint64)) + (start + at).astype(np.uint64)).view(np.int64))
+
+
+def _pieces(length: int):
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Long anchors (``core``) of each segment, and a hash of the piece that passages around them can reach."""
+        for batch in batches:
+            for segment, copies, key, start, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if len(data) < length:
+                    continue
+                sums = W.prefix_hashes(np.frombuffer(data, np.uint8))
+                at = np.arange(len(data) - (length - MARGIN) + 1)
+                cores = W.span_hashes(sums, at, at + length - MARGIN)
+                at = _windows_minima(cores, MARGIN + 1)
+                begin, end = np.maximum(at - MARGIN, 0), np.minimum(at + length, len(data))
+                piece = W.mix(W.span_hashes(sums, begin, end) + cores[at])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), segment)), pa.array(begin), pa.array(end), pa.array(cores[at].view(np.int64)),
+                     pa.array(piece.view(np.int64)), _places(key, start, begin), pa.array(np.full(len(at), copies))],
+                    ["segment", "begin", "end", "core", "piece", "place", "copies"])
+    return pieces
+
+
 def _windows(length: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A hash of every string of ``length`` bytes in the segments, with a number for its place in the corpus."""
+        """A hash of every string of ``length`` bytes in the pieces, with a number for its place in the corpus."""
         for batch in batches:
-            for i, (segment, copies, key, start, data) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+            for segment, key, start, data, pieces in zip(*(c.to_pylist() for c in batch.columns)):
                 sums = W.prefix_hashes(np.frombuffer(data, np.uint8))
-                at = np.arange(len(data) - length + 1)
-                if len(at):
-                    place = W.mix(np.array([key], np.int64).view(np.uint64)) + (start + at).astype(np.uint64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), segment)), pa.array(at), pa.array(W.span_hashes(sums, at, at + length).view(np.int64)),
-                         pa.array(place.view(np.int64)), pa.array(np.full(len(at), copies))], ["segment", "begin", "window", "place", "copies"])
+                at = np.concatenate([np.arange(p["begin"], p["end"] - length + 1) for p in pieces])
+                copies = np.concatenate([np.full(p["end"] - length + 1 - p["begin"], p["copies"]) for p in pieces])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), segment)), pa.array(at), pa.array(W.span_hashes(sums, at, at + length).view(np.int64)),
+                     _places(key, start, at), pa.array(copies)], ["segment", "begin", "window", "place", "copies"])
     return windows
 
 
 def _search_common(segments: DataFrame, length: int) -> DataFrame:
     """What :func:`_search` finds, for segments whose anchor is too common for one shard.
 
-    Their strings are counted by hash instead, which spreads evenly whatever they share.
+    Anchors almost as long as a passage take the place of the common one. A piece
+    of text around them that occurs twice repeats as a whole. Only where pieces
+    differ around the same long anchor, at the edge of a passage, are their
+    strings counted one by one. All of it goes by hash, which spreads evenly.
     """
-    rows = segments.select("segment", "copies", "text_key", "start", "bytes").mapInArrow(
-        _windows(length), "segment long, begin long, window long, place long, copies long")
+    pieces = materialize(segments.select("segment", "copies", "text_key", "start", "bytes").mapInArrow(
+        _pieces(length), "segment long, begin long, end long, core long, piece long, place long, copies long"), "pieces")
+    known = pieces.groupBy("piece").agg(F.min("place").alias("low"), F.max("place").alias("high"),
+                                        F.max("copies").alias("most"), F.min("core").alias("core"))
+    known = materialize(known.select("piece", "low", "core", F.when(F.col("low") != F.col("high"), 2).otherwise(F.col("most")).alias("most")), "known")
+    whole = pieces.join(known.where("most > 1").select("piece"), "piece").select("segment", "begin", "end")
+
+    differing = known.groupBy("core").count().where("count > 1").select("core")
+    edges = known.join(differing, "core").select("piece", F.col("low").alias("place"), "most")
+    edges = pieces.join(edges, ["piece", "place"]).groupBy("segment") \
+        .agg(F.collect_set(F.struct("begin", "end", F.col("most").alias("copies"))).alias("pieces"))
+    rows = materialize(segments.join(edges, "segment").select("segment", "text_key", "start", "bytes", "pieces").mapInArrow(
+        _windows(length), "segment long, begin long, window long, place long, copies long"), "strings")
     repeated = rows.groupBy("window").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.max("copies").alias("most")) \
         .where("low <> high OR most > 1").select("window")
-    return rows.join(repeated, "window").select("segment", "begin", (F.col("begin") + length).alias("end"))
+    return whole.union(rows.join(repeated, "window").select("segment", "begin", (F.col("begin") + length).alias("end")))
 
 
 def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
