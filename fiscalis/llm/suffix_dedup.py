@@ -6,8 +6,8 @@ find them without one array over the whole corpus:
 1. Anchors: in every window of a text the short substring with the smallest hash
    is one. The choice depends on the window only, so equal passages have an
    anchor at the same place in them. Anchors that occur once are done with.
-2. Around each repeated anchor the segment of text that its passages can reach is
-   cut out. Equal segments become one row before they are shuffled, so a passage
+2. For each repeated anchor the segment of text is cut out whose windows chose it,
+   so that every window lies in one segment. Equal segments become one row before they are shuffled, so a passage
    in a third of all documents is no heavier than others.
 3. Segments with the same anchor meet in one shard, whose suffix array puts equal
    passages next to each other. Where one anchor's segments would overfill a
@@ -34,8 +34,8 @@ SHARD_BYTES = 1_500_000    # bytes of segments per suffix array
 PIECE = 1 << 22            # longer texts are searched for anchors in pieces of this size
 
 
-def _windows_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Places of the smallest hash in every window (the first of equals)."""
+def _windows_minima(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the smallest hash in every window (the first of equals), each with its first and last window."""
     n = len(hashes)
     low = np.uint64(PIECE * 2 - 1)
     keyed = (hashes & ~low) | np.arange(n, dtype=np.uint64)
@@ -43,12 +43,15 @@ def _windows_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     forward = np.minimum.accumulate(padded, axis=1).ravel()
     backward = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
     minima = np.minimum(backward[:n - width + 1], forward[width - 1:n])
-    changed = np.append(True, minima[1:] != minima[:-1])
-    return (minima[changed] & low).astype(np.int64)
+    first = np.flatnonzero(np.append(True, minima[1:] != minima[:-1]))
+    return (minima[first] & low).astype(np.int64), first, np.append(first[1:], len(minima)) - 1
 
 
 def find_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``text_key``, ``place`` (byte) and ``anchor`` (hash) of the anchors of every text of ``length`` bytes or more."""
+    """``text_key`` and ``anchor`` (hash) of every text of ``length`` bytes or more, with the segment of its windows.
+
+    The segment goes from byte ``start`` to byte ``end``.
+    """
     width = length - ANCHOR + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,12 +68,14 @@ def find_anchors(docs: DataFrame, length: int) -> DataFrame:
                     for at in range(start, end - length + 1, PIECE):
                         to = min(at + PIECE + length - 1, end)
                         hashes = W.mix((sums[at + ANCHOR:to + 1] - sums[at:to + 1 - ANCHOR]) * inverse[at:to + 1 - ANCHOR])
-                        places = _windows_minima(hashes, width)
-                        rows.append((np.full(len(places), keys[i]), places + (at - start), hashes[places].view(np.int64)))
+                        places, begin, end = _windows_minima(hashes, width)
+                        begin, end = begin + (at - start), end + (at - start + length)
+                        rows.append((np.full(len(places), keys[i]), begin, end, hashes[places].view(np.int64)))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["text_key", "place", "anchor"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)],
+                                                     ["text_key", "start", "end", "anchor"])
 
-    return docs.select("text_key", "text").mapInArrow(find, "text_key long, place long, anchor long")
+    return docs.select("text_key", "text").mapInArrow(find, "text_key long, start long, end long, anchor long")
 
 
 def _search(length: int):
@@ -90,7 +95,7 @@ def _search(length: int):
         segment = np.searchsorted(starts, order, "right") - 1
         whole = order + length <= starts[segment] + np.diff(offsets)[segment]
         order, run, segment = order[whole], run[whole], segment[whole]
-        # The same place may stand in the segments of two anchors: that alone is no repetition.
+        # Strings of a run stand at different places, or their segment has copies.
         copies = shard["copies"].to_numpy()[segment]
         place = W.mix(shard["text_key"].to_numpy().view(np.uint64))[segment] + (shard["start"].to_numpy()[segment] + order - starts[segment]).astype(np.uint64)
         runs = int(run.max(initial=-1)) + 1
@@ -141,12 +146,10 @@ def _pieces(length: int):
         """Long anchors (``core``) of each segment, and a hash of the piece that passages around them can reach."""
         for batch in batches:
             for segment, copies, key, start, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(data) < length:
-                    continue
                 sums = W.prefix_hashes(np.frombuffer(data, np.uint8))
                 at = np.arange(len(data) - (length - MARGIN) + 1)
                 cores = W.span_hashes(sums, at, at + length - MARGIN)
-                at = _windows_minima(cores, MARGIN + 1)
+                at = _windows_minima(cores, MARGIN + 1)[0]
                 begin, end = np.maximum(at - MARGIN, 0), np.minimum(at + length, len(data))
                 piece = W.mix(W.span_hashes(sums, begin, end) + cores[at])
                 yield pa.RecordBatch.from_arrays(
@@ -183,9 +186,11 @@ def _search_common(segments: DataFrame, length: int) -> DataFrame:
     known = pieces.groupBy("piece").agg(F.min("place").alias("low"), F.max("place").alias("high"),
                                         F.max("copies").alias("most"), F.min("core").alias("core"))
     known = materialize(known.select("piece", "low", "core", F.when(F.col("low") != F.col("high"), 2).otherwise(F.col("most")).alias("most")), "known")
-    whole = pieces.join(known.where("most > 1").select("piece"), "piece").select("segment", "begin", "end")
+    copied = segments.where("copies > 1").select("segment", F.lit(0).cast("long").alias("begin"), F.octet_length("bytes").cast("long").alias("end"))
+    whole = pieces.where("copies = 1").join(known.where("most > 1").select("piece"), "piece").select("segment", "begin", "end")
 
-    differing = known.groupBy("core").count().where("count > 1").select("core")
+    differing = known.groupBy("core").agg(F.count("*").alias("pieces"), F.min("most").alias("least")) \
+        .where("pieces > 1 AND least = 1").select("core")
     edges = known.join(differing, "core").select("piece", F.col("low").alias("place"), "most")
     edges = pieces.join(edges, ["piece", "place"]).groupBy("segment") \
         .agg(F.collect_set(F.struct("begin", "end", F.col("most").alias("copies"))).alias("pieces"))
@@ -193,7 +198,7 @@ def _search_common(segments: DataFrame, length: int) -> DataFrame:
         _windows(length), "segment long, begin long, window long, place long, copies long"), "strings")
     repeated = rows.groupBy("window").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.max("copies").alias("most")) \
         .where("low <> high OR most > 1").select("window")
-    return whole.union(rows.join(repeated, "window").select("segment", "begin", (F.col("begin") + length).alias("end")))
+    return copied.union(whole).union(rows.where("copies = 1").join(repeated, "window").select("segment", "begin", (F.col("begin") + length).alias("end")))
 
 
 def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -208,13 +213,12 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = materialize(texts, "texts")
     anchors = materialize(find_anchors(docs, length), "anchors")
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = anchors.join(repeated, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("place", "anchor")).alias("places"))
+    places = anchors.join(repeated, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("places"))
     places = places.join(texts, "text_key").select(F.col("text_key").alias("k"), "places", "kept")
-    start = F.greatest(F.lit(0), F.col("p.place") - (length - ANCHOR))
     segments = docs.join(places, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("kept.doc_id"))) \
         .select("text_key", "kept.rows", F.encode("text", "UTF-8").alias("bytes"), F.explode("places").alias("p")) \
-        .select("text_key", "rows", start.alias("start"), F.col("p.anchor").alias("anchor"),
-                F.substring("bytes", (start + 1).cast("int"), (F.col("p.place") + length - start).cast("int")).alias("bytes")) \
+        .select("text_key", "rows", "p.start", "p.anchor",
+                F.substring("bytes", (F.col("p.start") + 1).cast("int"), (F.col("p.end") - F.col("p.start")).cast("int")).alias("bytes")) \
         .withColumn("segment", F.xxhash64("anchor", "bytes"))
     segments = materialize(segments, "segments")
 
