@@ -68,9 +68,9 @@ def find_anchors(docs: DataFrame, length: int) -> DataFrame:
                     for at in range(start, end - length + 1, PIECE):
                         to = min(at + PIECE + length - 1, end)
                         hashes = W.mix((sums[at + ANCHOR:to + 1] - sums[at:to + 1 - ANCHOR]) * inverse[at:to + 1 - ANCHOR])
-                        places, begin, end = _windows_minima(hashes, width)
-                        begin, end = begin + (at - start), end + (at - start + length)
-                        rows.append((np.full(len(places), keys[i]), begin, end, hashes[places].view(np.int64)))
+                        places, first_window, last_window = _windows_minima(hashes, width)
+                        rows.append((np.full(len(places), keys[i]), first_window + (at - start), last_window + (at - start + length),
+                                     hashes[places].view(np.int64)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)],
                                                      ["text_key", "start", "end", "anchor"])

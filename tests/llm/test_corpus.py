@@ -82,6 +82,22 @@ def test_suffix_array_sorts_suffixes():
 @pytest.mark.parametrize("shard", [suffix_dedup.SHARD_BYTES, 1000])
 def test_repeated_passages_match_all_strings(docs, monkeypatch, shard):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard)
+    check_repeated_passages(docs)
+
+
+@pytest.mark.parametrize("shard", [suffix_dedup.SHARD_BYTES, 1000])
+def test_repeated_passages_cross_the_pieces_of_long_texts(spark, monkeypatch, shard):
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard)
+    chance = random.Random(4)
+    letters = lambda n: "".join(chance.choices("abcdefgh ", k=n))
+    passage = letters(700)
+    texts = [letters(800) + passage + letters(2500), letters(1900) + passage + letters(90), letters(3000), passage[:450]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(suffix_dedup, "PIECE", 1024)
+    check_repeated_passages(docs)
+
+
+def check_repeated_passages(docs):
     length = 400
     texts = [(i, (t or "").encode()) for i, t in rows_of(docs)]
     seen = Counter(t[k:k + length] for _, t in texts for k in range(len(t) - length + 1))
