@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAME = 1e-12  # squared distance below which two centroids differ by rounding only
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,16 +53,33 @@ def balanced_centroids(vectors: np.ndarray, lists: int, seed: int = 5) -> np.nda
 
 
 class Centroids:
-    """Centroids with a graph that links each to its nearest ones."""
+    """Centroids with a graph in which a search gets from any of them to any other.
+
+    Each is linked to its nearest ones (and back). Tight groups would link only
+    among themselves, so each also gets links by which some step leads nearer to
+    every other centroid. Large groups of copies have equal means; one stands for all.
+    """
 
     def __init__(self, points: np.ndarray, links: int):
-        self.points, self.lengths = points, (points ** 2).sum(axis=1)
-        near = self.lengths[None, :] - 2 * points @ points.T
-        self.near = [set(row) for row in np.argsort(near, axis=1)[:, 1:links + 1].tolist()]
-        for i, row in enumerate([set(r) for r in self.near]):
-            for j in row:
-                self.near[j].add(i)
-        self.near = [np.fromiter(row, np.int64, len(row)) for row in self.near]
+        lengths = (points ** 2).sum(axis=1)
+        apart = lengths[:, None] + lengths[None, :] - 2 * points @ points.T
+        np.fill_diagonal(apart, 0)
+        single = (apart < SAME).argmax(axis=1) == np.arange(len(points))
+        self.points, self.lengths, apart = points[single], lengths[single], apart[np.ix_(single, single)]
+        near = [set() for _ in self.points]
+        for i, far in enumerate(apart):
+            order = np.argsort(far, kind="stable")
+            order = order[order != i]
+            linked = order[:links].tolist()
+            # Those to which no link leads nearer yet.
+            rest = order[(apart[np.ix_(linked, order)] >= far[order]).all(axis=0)]
+            while len(rest):
+                linked.append(int(rest[0]))
+                rest = rest[apart[rest[0], rest] >= far[rest]]
+            near[i].update(linked)
+            for j in linked:
+                near[j].add(i)
+        self.near = [np.fromiter(row, np.int64, len(row)) for row in near]
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(1 + self.lengths - 2 * vectors @ self.points.T, 0))

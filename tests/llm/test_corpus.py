@@ -223,6 +223,23 @@ def test_neighbours_reach_recall(spark):
     assert hits >= 0.9 * 5 * len(range(0, 1520, 50))
 
 
+def test_neighbours_in_large_tight_groups(spark):
+    chance = np.random.default_rng(3)
+    centres = chance.normal(size=(3, 8))
+    groups = np.arange(9000) % 3
+    points = centres[groups] + 0.01 * chance.normal(size=(9000, 8))
+    points[groups == 2] = centres[2]  # copies
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    got = posting_ann.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0).collect()
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    hits = 0
+    for q in range(0, 9000, 100):
+        score = np.round(unit @ unit[q], 12)
+        score[q] = -9
+        hits += len(set(np.lexsort((np.arange(9000), -score))[:5]) & {r.vec_id for r in got if r.query_id == q})
+    assert hits >= 0.95 * 5 * 90
+
+
 def test_piece_encoding_matches_the_library(docs):
     import sentencepiece
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
