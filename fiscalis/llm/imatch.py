@@ -10,6 +10,10 @@ texts are.
 A subset should hold one or two terms of a document, whatever its length. So the
 lexicon is dealt into 2, 4, 8, ... subsets, a fingerprint uses the two deals that
 fit its number of terms, and texts of similar length share at least one of them.
+
+Some texts have hardly a term in the band, such as those with so many copies that
+all their words are common. So a fingerprint has a second part over all terms, and
+two texts are compared by that part where the band says too little about either.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ SEPARATORS = r"[^\p{L}\p{N}]+"
 SUBSETS = 32  # hashes per deal
 HEX = 4       # hexadecimal digits per hash
 EMPTY = "-" * HEX
+PART = 2 + 2 * SUBSETS * HEX  # characters of either part of a fingerprint: the number of its first deal and two deals
+FEW = 3       # texts with fewer than 2^FEW terms in the band are compared by all their terms
 # The lexicon is looked up by hash in a table of this many marks. Other terms that meet a mark count as in the band.
 LEXICON_SLOTS = 1 << 20
 
@@ -72,8 +78,8 @@ def _hashes(terms: Column, deal: Column) -> Column:
 def with_fingerprints(docs: DataFrame, columns: dict[str, str], terms: Sequence[int]) -> DataFrame:
     """Add a fingerprint for each text column: ``columns`` maps text to fingerprint names.
 
-    A text without terms in the band falls back on all its terms. Null and
-    wordless texts share one fingerprint; equal texts always have equal ones.
+    Its first part stands for the terms in the band, the second for all terms.
+    Null and wordless texts share one fingerprint; equal texts always have equal ones.
     """
     marks = bytearray(LEXICON_SLOTS)
     for term in terms:
@@ -87,24 +93,31 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str], terms: Sequence[
     # All texts of a row go through the same expressions, so that the lexicon stands in the plan once.
     return (docs.withColumn("__all", F.transform(F.array(*columns), term_hashes))
             .withColumn("__band", F.transform("__all", lambda every: F.filter(every, in_band)))
-            .withColumn("__terms", F.zip_with("__band", "__all", lambda b, a: F.when(F.size(b) > 0, b).otherwise(a)))
-            .withColumn("__prints", F.transform("__terms", fingerprint))
-            .select("*", *[F.col("__prints")[i].alias(name) for i, name in enumerate(columns.values())])
-            .drop("__all", "__band", "__terms", "__prints"))
+            .withColumn("__prints", F.transform(F.concat("__band", "__all"), fingerprint))
+            .select("*", *[F.concat(F.col("__prints")[i], F.col("__prints")[i + len(columns)]).alias(name)
+                           for i, name in enumerate(columns.values())])
+            .drop("__all", "__band", "__prints"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal hashes among the subsets that either text has terms in, 0 to 1."""
+    """Share of equal hashes among the subsets that either text has terms in, 0 to 1.
+
+    Both texts are compared by their terms in the band, or both by all their terms
+    if either has few in the band or one has many times those of the other.
+    """
     half = SUBSETS * HEX
     deal = lambda fingerprint: F.substring(fingerprint, 1, 2).cast("int")
     part = lambda fingerprint, which: F.substring(fingerprint, 3 + which * half, half)
+    by_band = (F.least(deal(one), deal(other)) >= FEW) & (F.abs(deal(other) - deal(one)) <= 1)
+    same = one == other
+    one, other = (F.when(by_band, F.substring(text, 1, PART)).otherwise(F.substring(text, 1 + PART, PART)) for text in (one, other))
     shift = deal(other) - deal(one)
     left = F.when(shift == 0, F.substring(one, 3, 2 * half)).when(shift == 1, part(one, 1)).when(shift == -1, part(one, 0))
     right = F.when(shift == 0, F.substring(other, 3, 2 * half)).when(shift == 1, part(other, 0)).when(shift == -1, part(other, 1))
     codes = lambda text: F.regexp_extract_all(text, F.lit(f"(.{{{HEX}}})"), F.lit(1))
     pairs = F.filter(F.arrays_zip(codes(left).alias("a"), codes(right).alias("b")), lambda p: (p["a"] != EMPTY) | (p["b"] != EMPTY))
     equal = F.size(F.filter(pairs, lambda p: p["a"] == p["b"]))
-    return F.when(one == other, 1.0).when(F.abs(shift) > 1, 0.0) \
+    return F.when(same, 1.0).when(F.abs(shift) > 1, 0.0) \
         .otherwise(F.coalesce(F.try_divide(equal, F.size(pairs)), F.lit(0.0)))
 
 

@@ -171,6 +171,19 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert {r.near_next for r in got if r.doc_id in (None, 50)} == {1.0}
 
 
+def test_fingerprints_of_a_text_with_many_copies(spark):
+    chance = random.Random(6)
+    words = ["".join(chance.choice("abcdefgh") for _ in range(5)) for _ in range(900)]
+    texts = [" ".join(chance.choices(words, k=150)) for _ in range(100)]
+    copied, short = texts[0], "one two three four five six"
+    rows = [(i, copied if i % 3 else t, t) for i, t in enumerate(texts)] + [(200, short, texts[1])]
+    rows = [(i, t, t[:len(t) // 2] + other[:len(t) // 2], other) for i, t, other in rows]
+    got = imatch.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string")).collect()
+    held = [r for r in got if r.doc_id % 3 or r.doc_id == 200]
+    assert all(r.near_edited > r.near_next for r in held)
+    assert sum(r.near_edited for r in held) > 0.2 * len(held)
+
+
 def test_urls_by_rule_and_by_classifier(spark):
     rows = [(1, "http://a.example.org/es/1"), (2, "https://B.example.ORG/en/12#x"), (3, "http://example.org/fr"), (4, "http://x.com/de/?q=://y"),
             (5, "http://free-casino-bets.example.net/en/3"), (6, "http://museum.example.net/en/3"), (7, None), (8, "no address"), (8, "no address")]
