@@ -1,11 +1,9 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Terms that mark one of the labels are chosen from a bounded sample of labelled
-documents. Texts and examples become TF-IDF vectors over those terms, with
-document frequencies counted over the whole corpus. Each text is compared with
-the examples through an inverted index whose lists are cut into blocks with
-their highest weights: blocks that cannot hold one of the nearest examples are
-skipped, and the nearest ones found are exact. They vote by their distance.
+Texts and a bounded sample of labelled documents become TF-IDF vectors, with
+document frequencies counted over the whole corpus. All terms of the sample
+count; those that mark one of the labels weigh more. Each text is compared with
+all examples through an inverted index, and the nearest vote by their distance.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
-STEM = 5    # letters of a stem
-BLOCK = 64  # examples in a block of the index
+STEM = 5  # letters of a stem
 
 
 @dataclass(frozen=True)
 class Settings:
     examples_per_label: int = 4000   # bound of the labelled sample
-    max_terms: int = 1000            # bound of the vocabulary
-    min_evidence: float = 16.0       # log-likelihood ratio from which a term marks a label
+    min_evidence: float = 16.0       # log-likelihood ratio from which a term marks a label and has its full weight
+    faint: float = 0.02              # share of its weight that a term without evidence has
     neighbours: int = 15
     prior_weight: float = 0.5        # how much the label's share counts beside the votes
 
@@ -41,83 +37,52 @@ def terms_of(text: str | None) -> list[str]:
     return words + [w[:STEM] + "*" for w in words if len(w) > STEM]
 
 
-def contexts(text: str | None) -> dict[str, tuple[int, int]]:
-    """Per term: how often it stands in the text, and a hash of the words around its first place."""
-    words = WORDS.findall(text.lower()) if text else []
-    out: dict[str, tuple[int, int]] = {}
-    for i, word in enumerate(words):
-        for term in (word, word[:STEM] + "*")[:1 + (len(word) > STEM)]:
-            n, around = out.get(term) or (0, crc32(" ".join(words[max(i - 1, 0):i] + words[i + 1:i + 2]).encode()))
-            out[term] = n + 1, around
-    return out
-
-
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in blocked inverted lists."""
-
-    def __init__(self, ids: list, labels: np.ndarray, weights: np.ndarray, examples: list[dict[str, int]],
-                 idf: dict[str, float], share: float, settings: Settings):
-        self.idf, self.share, self.settings = idf, share, settings
-        self.ids, self.labels, self.votes = ids, labels, weights
-        self.place = {term: i for i, term in enumerate(idf)}
-        self.blocks = -(-len(ids) // BLOCK)
-        self.lists = np.zeros((len(idf), self.blocks * BLOCK))
-        for i, counts in enumerate(examples):
-            terms, values = self.vector(counts)
-            self.lists[terms, i] = values
-        self.peaks = self.lists.reshape(len(idf), self.blocks, BLOCK).max(axis=2) if ids else np.zeros((len(idf), 0))
-        self.seen: dict[tuple, tuple[float, list]] = {}
-
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = sorted(counts)
-        values = np.array([(1 + np.log(counts[t])) * self.idf[t] for t in terms])
-        return np.array([self.place[t] for t in terms], np.int64), values / max(np.linalg.norm(values), 1e-12)
+    """Labelled examples as unit TF-IDF vectors in inverted lists."""
+
+    def __init__(self, ids: list, labels: np.ndarray, votes: np.ndarray, weights: dict[str, float],
+                 of: np.ndarray, terms: np.ndarray, counts: np.ndarray, share: float, settings: Settings):
+        """``weights`` has all terms; example ``of[i]`` holds the one numbered ``terms[i]`` ``counts[i]`` times."""
+        self.ids, self.labels, self.votes, self.share, self.settings = ids, labels, votes, share, settings
+        self.place = {term: i for i, term in enumerate(weights)}
+        self.weights = np.array(list(weights.values()), float)
+        values = (1 + np.log(counts)) * self.weights[terms]
+        lengths = np.sqrt(np.bincount(of, values ** 2, len(ids)))
+        order = np.argsort(terms, kind="stable")
+        self.examples, self.values = of[order].astype(np.int32), (values / lengths[of])[order]
+        self.ends = np.append(0, np.cumsum(np.bincount(terms, minlength=len(weights))))
 
     def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples with a common term and their cosines, nearest first."""
-        terms, values = self.vector(counts)
-        bounds = values @ self.peaks[terms]
-        k = self.settings.neighbours
-        found, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] < cosines[-1]:
-                break
-            at = slice(block * BLOCK, (block + 1) * BLOCK)
-            found = np.append(found, np.arange(at.start, at.stop))
-            cosines = np.append(cosines, values @ self.lists[terms, at])
-            best = np.lexsort((found, -cosines))[:k]
-            best = best[cosines[best] > 0]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
+        places = np.array(sorted(self.place[t] for t in counts))
+        names = {self.place[t]: n for t, n in counts.items()}
+        values = (1 + np.log([names[i] for i in places.tolist()])) * self.weights[places]
+        values /= np.linalg.norm(values)
+        lists = [slice(a, b) for a, b in zip(self.ends[places].tolist(), self.ends[places + 1].tolist())]
+        products = np.concatenate([self.values[at] * value for at, value in zip(lists, values.tolist())])
+        cosines = np.bincount(np.concatenate([self.examples[at] for at in lists]), products, len(self.ids))
+        k = min(self.settings.neighbours, len(cosines))
+        found = np.flatnonzero(cosines >= max(np.partition(cosines, -k)[-k], 1e-12))
+        found = found[np.lexsort((found, -cosines[found]))][:k]
+        return found, cosines[found]
 
     def score(self, text: str | None) -> tuple[float, list]:
         """Probability of the label and the ids of the three nearest examples."""
-        counts = Counter(t for t in terms_of(text) if t in self.idf)
-        key = tuple(sorted(counts.items()))
-        if key not in self.seen:
-            found, cosines = self.nearest(counts) if counts else (np.empty(0, np.int64), np.empty(0))
-            votes = self.votes[found] / (1.1 - cosines)
-            prior = self.settings.prior_weight
-            value = (votes @ self.labels[found] + prior * self.share) / (votes.sum() + prior)
-            if len(self.seen) > 100_000:
-                self.seen.clear()
-            self.seen[key] = float(value), [self.ids[i] for i in found[:3]]
-        return self.seen[key]
-
-
-def _marking_terms(rows: list, n: dict[int, int], settings: Settings) -> list[str]:
-    """Terms whose documents carry one label far more often than the sample does."""
-    total = sum(n.values())
-    scored = []
-    for row in rows:
-        df, evidence = row["toxic"] + row["clean"], 0.0
-        for label, seen in ((1, row["toxic"]), (0, row["clean"])):
-            for hits, size in ((seen, df), (n[label] - seen, total - df)):
-                if hits and size:
-                    evidence += 2 * hits * np.log(hits * total / (size * n[label]))
-        if evidence >= settings.min_evidence:
-            scored.append((-evidence, row["term"]))
-    return [term for _, term in sorted(scored)[:settings.max_terms]]
+        counts = Counter(t for t in terms_of(text) if t in self.place)
+        found, cosines = self.nearest(counts) if counts else (np.empty(0, np.int64), np.empty(0))
+        votes = self.votes[found] / (1.1 - cosines)
+        prior = self.settings.prior_weight
+        value = (votes @ self.labels[found] + prior * self.share) / (votes.sum() + prior)
+        return float(value), [self.ids[i] for i in found[:3]]
+
+
+def _evidence(toxic: np.ndarray, clean: np.ndarray, n: dict[int, int]) -> np.ndarray:
+    """Log-likelihood ratio of each term: how surely its texts carry one label more often than others do."""
+    total, held, out = n[0] + n[1], toxic + clean, np.zeros(len(toxic))
+    for label, seen in ((1, toxic), (0, clean)):
+        for hits, size in ((seen, held), (n[label] - seen, total - held)):
+            out += 2 * hits * np.log(np.maximum(hits, 1) * total / (np.maximum(size, 1) * n[label]))
+    return out
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, settings: Settings = Settings()) -> ExampleIndex:
@@ -136,29 +101,34 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, settings: Settings =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, t, term, n, around) for i, t, text in zip(*(batch.column(c).to_pylist() for c in range(3)))
-                    for term, (n, around) in (contexts(text) or {"": (1, 0)}).items()]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "toxic", "term", "n", "around"])
-
-    terms = sample.select(F.col("doc_id").cast("string"), F.col("toxic").cast("long"), "text").mapInArrow(
-        count, "doc_id string, toxic long, term string, n long, around long").persist()
-    sizes = {row["toxic"]: row["n"] for row in terms.groupBy("toxic").agg(F.count_distinct("doc_id").alias("n")).collect()}
-    n = {1: sizes.get(1, 0), 0: sizes.get(0, 0)}
-    # Copies of one document repeat its rare words among the same neighbours; those count once.
-    per_term = terms.where("term <> ''").select("term", "toxic", "around").distinct() \
-        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    vocabulary = _marking_terms(per_term.where("toxic + clean > 1").collect(), n, settings) if all(n.values()) else []
-    held = terms.where(F.col("term").isin(vocabulary)).collect() if vocabulary else []
-    terms.unpersist()
-    examples: dict[str, tuple[int, dict[str, int]]] = {}
-    for row in held:
-        examples.setdefault(row["doc_id"], (row["toxic"], {}))[1][row["term"]] = row["n"]
-    ids = sorted(examples)
-    flags = np.array([examples[i][0] for i in ids], float)
+            held = [Counter(terms_of(text)) for text in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array([list(c) for c in held], pa.list_(pa.string())),
+                 pa.array([list(c.values()) for c in held], pa.list_(pa.int32()))], ["doc_id", "toxic", "text_key", "terms", "counts"])
+
+    rows = sample.select(F.col("doc_id").cast("string"), F.col("toxic").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        count, "doc_id string, toxic long, text_key long, terms array<string>, counts array<int>").toArrow().sort_by("doc_id").combine_chunks()
+    ids, flags = rows["doc_id"].to_pylist(), rows["toxic"].to_numpy()
+    sizes = {label: int((flags == label).sum()) for label in (0, 1)}
+    if not all(sizes.values()):
+        none = np.empty(0, np.int64)
+        return ExampleIndex([], none, none, {}, none, none, none, share, settings)
+    lists = rows["terms"].combine_chunks()
+    coded = lists.flatten().dictionary_encode()
+    vocabulary, terms = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    of = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+    # Copies of a text are one piece of evidence.
+    once = np.zeros(len(ids), bool)
+    once[np.unique(np.stack((rows["text_key"].to_numpy(), flags)), axis=1, return_index=True)[1]] = True
+    held = [np.bincount(terms[once[of] & (flags[of] == label)], minlength=len(vocabulary)) for label in (0, 1)]
+    evidence = _evidence(held[1], held[0], {label: int((once & (flags == label)).sum()) for label in (0, 1)})
+    strength = np.clip(evidence / settings.min_evidence, settings.faint, 1)
+    idf = document_weights(docs, vocabulary)
+    weights = {term: idf[term] * by for term, by in zip(vocabulary, strength.tolist())}
     # A label's examples stand for all its labelled documents.
-    weights = np.where(flags == 1, share / max(n[1], 1), (1 - share) / max(n[0], 1)) * max(sum(n.values()), 1)
-    return ExampleIndex(ids, flags, weights, [examples[i][1] for i in ids], document_weights(docs, vocabulary), share, settings)
+    votes = np.where(flags == 1, share / sizes[1], (1 - share) / sizes[0]) * len(ids)
+    counts = rows["counts"].combine_chunks().flatten().to_numpy()
+    return ExampleIndex(ids, flags.astype(float), votes, weights, of, terms, counts, share, settings)
 
 
 def document_weights(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
@@ -185,7 +155,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``docs`` as ``row`` with ``score`` (0 to 1), ``predicted`` (from 0.5 on) and ``evidence``.
 
     ``evidence`` holds the ids of up to three nearest examples. Null and empty
-    texts, and texts without a marking term, get the label's share among the
+    texts, and texts without a term of the examples, get the label's share among the
     labelled documents. Without labels of both kinds every text does. Repeated
     rows stay; an empty table gives an empty result.
     """

@@ -216,6 +216,16 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(df.select("doc_id", "text"), empty).agg(F.max("score")).first()[0] == 0
 
 
+def test_toxic_words_of_a_fixed_phrase(spark):
+    # Made-up words stand for insults.
+    chance = random.Random(8)
+    words = ["".join(chance.choice("abcdefgh") for _ in range(4)) for _ in range(300)]
+    rows = [(i, " ".join(chance.choices(words, k=30) + ["vilnu grumbol zlot"] * (i % 10 == 0)), int(i % 10 == 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.fit(df.select("doc_id", "text"), df.select("doc_id", "toxic"), F.lit(True))
+    assert index.score("grumbol")[0] >= 0.5 > index.score(words[0])[0]
+
+
 def test_neighbours_reach_recall(spark):
     chance = np.random.default_rng(2)
     vectors = [(i, v.tolist()) for i, v in enumerate(chance.normal(size=(1500, 16)))]
