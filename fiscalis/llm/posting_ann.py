@@ -131,6 +131,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, setting
     points = _unit(sample.flatten().to_numpy().reshape(-1, dimension)) if n else np.ones((1, 1))
     centroids = Centroids(balanced_centroids(points, int(min(settings.max_lists, n ** 0.5 / 1.8 + 1))), settings.links)
 
+    def enough(vector: np.ndarray, lists: list[int]) -> np.ndarray:
+        """``lists``, and the next nearest up to one that holds ``k`` other ids for sure, or all."""
+        if full[lists].any():
+            return np.array(lists)
+        order = np.argsort(centroids.distances(vector[None, :])[0], kind="stable")
+        return np.union1d(lists, order[:np.append(np.flatnonzero(full[order]), len(order))[0] + 1])
+
     def place(search: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -138,7 +145,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, setting
                     continue
                 unit = _unit(batch.column(1).flatten().to_numpy().reshape(-1, dimension))
                 if search:
-                    lists = [centroids.search(u, settings.reach) for u in unit]
+                    lists = [enough(u, centroids.search(u, settings.reach)) for u in unit]
                     of, where = np.repeat(np.arange(len(unit)), [len(x) for x in lists]), np.concatenate(lists)
                 else:
                     far = centroids.distances(unit)
@@ -169,6 +176,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, setting
 
     shape = "vec_id long, v array<double>, list int"
     stored = rows.mapInArrow(place(False), shape)
+    # At most max_lists rows.
+    full = np.zeros(len(centroids.points), bool)
+    full[[row["list"] for row in stored.groupBy("list").agg(F.count_distinct("vec_id").alias("ids")).where(F.col("ids") > k).collect()]] = True
     asking = rows.where(is_query).mapInArrow(place(True), shape)
     # At most max_lists rows: in how many pieces each list and its queries are dealt.
     pieces = lambda name: (F.floor(F.count("*") / settings.piece) + 1).alias(name)

@@ -263,6 +263,14 @@ def test_neighbours_in_large_tight_groups(spark):
     assert hits >= 0.95 * 5 * 90
 
 
+def test_neighbours_of_tiny_groups(spark):
+    vectors = [(i, [1.0, 0.001 * i] if i < 3 else [0.001 * i, 1.0]) for i in range(6)]
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    got = posting_ann.nearest_neighbours(df, F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(i, j) for i in range(6) for j in range(6) if i != j}
+    assert posting_ann.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
 def test_piece_encoding_matches_the_library(docs):
     import sentencepiece
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
