@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 SAVINGS = "Epargne brute"
 REVENUE = "Recettes totales hors emprunts"
 FINANCING = "Capacité ou besoin de financement"
+DEBT = "Stock de dette"
 
 # Budget types exactly as published.
 MAIN_BUDGET = "Budget principal"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalis import config
@@ -44,16 +44,19 @@ def pair_savings_revenue(main: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def entity_benchmarks(pairs: DataFrame, benchmarks: config.Benchmarks = config.Benchmarks(),
-                      by: Sequence[str] = ()) -> DataFrame:
+                      by: Sequence[str] = (),
+                      fields: Sequence[str] = ("entity_code", "entity_name")) -> DataFrame:
     """Spending, savings rate, gap and category of each kept savings/revenue pair.
 
+    ``fields`` are further columns of the savings row to carry along.
+
     Pairs are kept when savings is known and revenue is positive. Spending
     (revenue - savings) may be negative; the benchmark itself is 'Inférieur'.
     """
     s, r = F.col("per_capita"), F.col("revenue_per_head")
     b = F.lit(benchmarks.savings)
     return (pairs.where(s.isNotNull() & (r > 0))
-            .select("row_id", *by, "entity_code", "entity_name",
+            .select("row_id", *by, *fields,
                     s.alias("savings_per_head"), r.alias("revenue_per_head"),
                     (r - s).alias("spending_per_head"),
                     (s / r * 100).alias("savings_rate"),
@@ -138,9 +141,9 @@ INDICATORS = (
 )
 
 
-def benchmark_gaps(profile: DataFrame, benchmarks: config.Benchmarks = config.Benchmarks(),
-                   by: Sequence[str] = (), polarity: dict[str, int] | None = None) -> DataFrame:
-    """Five rows per profile: local value, benchmark, gap and verdict.
+def profile_gaps(profile: DataFrame, reference: dict[str, Column], by: Sequence[str] = (),
+                 polarity: dict[str, int] | None = None) -> DataFrame:
+    """Five rows per profile: local value, its value in ``reference``, gap and verdict.
 
     A euro gap within 0.5 or a rate gap under 0.05 prints as zero and is
     neutral; otherwise the sign of the gap times the indicator's polarity
@@ -153,8 +156,7 @@ def benchmark_gaps(profile: DataFrame, benchmarks: config.Benchmarks = config.Be
              "spending_ratio": "spending_ratio"}
     rows = F.array(*[
         F.struct(F.lit(name).alias("indicator"), F.lit(pos).alias("position"),
-                 F.col(local[name]).alias("local_value"),
-                 F.lit(float(getattr(benchmarks, name))).alias("benchmark"),
+                 F.col(local[name]).alias("local_value"), reference[name].alias("benchmark"),
                  F.lit(unit).alias("unit"), F.lit(polarity[name]).alias("polarity"))
         for name, pos, unit, _ in INDICATORS])
     gaps = profile.select(*by, F.inline(rows)).withColumn(
@@ -169,6 +171,59 @@ def benchmark_gaps(profile: DataFrame, benchmarks: config.Benchmarks = config.Be
                        verdict.alias("verdict"))
 
 
+def benchmark_gaps(profile: DataFrame, benchmarks: config.Benchmarks = config.Benchmarks(),
+                   by: Sequence[str] = (), polarity: dict[str, int] | None = None) -> DataFrame:
+    """Gaps of each profile to the fixed reference values; see :func:`profile_gaps`."""
+    reference = {name: F.lit(float(getattr(benchmarks, name))) for name, *_ in INDICATORS}
+    return profile_gaps(profile, reference, by, polarity)
+
+
+def stratum_benchmarks(main: DataFrame, by: Sequence[str] = ("fiscal_year", "population_stratum")
+                       ) -> DataFrame:
+    """Gaps of each entity's mean profile to that of all rows of its population band and year.
+
+    Entities take part when their own savings are known and revenue is positive.
+    Sums and counts are kept per entity and added up per band, so the ledger is
+    aggregated once and no band is gathered in one task.
+    """
+    pc = F.col("per_capita")
+    parts = {"s": config.SAVINGS, "r": config.REVENUE}
+    sums = [f(F.when(is_measure(m), pc)).alias(k + n) for k, m in parts.items() for n, f in (("_sum", F.sum), ("_n", F.count))]
+    own = main.groupBy(*by, "entity_code").agg(*sums)
+
+    def profile(cells: DataFrame) -> DataFrame:
+        return with_rates(cells.withColumns({
+            "savings_per_head": F.when(F.col("s_n") > 0, F.col("s_sum") / F.col("s_n")),
+            "revenue_per_head": F.when(F.col("r_n") > 0, F.col("r_sum") / F.col("r_n"))}))
+
+    band = profile(own.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("s_sum", "s_n", "r_sum", "r_n")]))
+    values = ["savings_per_head", "revenue_per_head", "spending_per_head", "savings_rate", "spending_ratio"]
+    band = band.select(*by, *[F.col(v).alias("band_" + v) for v in values])
+    known = profile(own).where(F.col("savings_per_head").isNotNull() & (F.col("revenue_per_head") > 0))
+    reference = {name: F.col("band_" + v) for (name, *_), v in zip(INDICATORS, values)}
+    return profile_gaps(known.join(band, list(by)), reference, [*by, "entity_code"]).drop("position")
+
+
+def debt_indicators(main: DataFrame, max_years: float = 12.0) -> DataFrame:
+    """Debt per head of each entity and year, and the years of savings that repay it.
+
+    The alert is raised when repaying takes more than ``max_years``, or when there
+    is debt but no savings; it is null when debt or savings are unknown.
+    """
+    pc = F.col("per_capita")
+    debt_row = is_measure(config.DEBT)
+    d, s = F.col("debt_per_head"), F.col("savings_per_head")
+    means = (main.where(debt_row | is_measure(config.SAVINGS)).groupBy("entity_code", "fiscal_year")
+             .agg(F.avg(F.when(debt_row, pc)).alias("debt_per_head"),
+                  F.avg(F.when(is_measure(config.SAVINGS), pc)).alias("savings_per_head"),
+                  F.count_if(debt_row).alias("_debt_rows"))
+             .where(F.col("_debt_rows") > 0))
+    years = F.when(s > 0, d / s)
+    late = F.coalesce(years > max_years, F.lit(False)) | ((d > 0) & (s <= 0))
+    return means.select("entity_code", "fiscal_year", "debt_per_head", "savings_per_head", years.alias("years_to_repay"),
+                        F.when(d.isNotNull() & s.isNotNull(), late).alias("alert"))
+
+
 def radar_scores(profile: DataFrame, benchmarks: config.Benchmarks = config.Benchmarks(),
                  scales: config.RadarScales = config.RadarScales(),
                  by: Sequence[str] = ()) -> DataFrame:

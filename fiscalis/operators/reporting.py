@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalis import config
-from fiscalis.functions.columns import compact_number, grouped_integer, is_measure, population_text
+from fiscalis.functions.columns import (compact_number, grouped_integer, is_main, is_measure, population_text,
+                                        savings_severity, savings_state)
 from fiscalis.functions.joins import join_keys
 from fiscalis.operators import alerts as alert_ops
+from fiscalis.operators.trends import entity_year_values
 
 
 def display_table(df: DataFrame, formats: dict[str, str]) -> DataFrame:
@@ -77,6 +79,35 @@ def report_figures(sel: DataFrame, by: Sequence[str] = ("fiscal_year",),
             .withColumn("first_alert_ids", F.transform("first_alerts", lambda a: a["row_id"])))
 
 
+def report_triggers(ledger: DataFrame, sent: DataFrame, thresholds: config.Thresholds = config.Thresholds(),
+                    min_change: float = 0.5) -> DataFrame:
+    """Departments and years for which an automatic report is due, with the reasons.
+
+    ``ledger`` holds deduplicated rows. New alerts are those of any budget that
+    ``sent`` lacks. An entity's mean savings on main budgets count as a crossing
+    when they enter or switch an alerting state, and as a significant change when
+    they move by ``min_change`` of the previous value, both against its last
+    earlier year with a value in the same department.
+    """
+    scope = ["department_code", "fiscal_year"]
+    savings = ledger.where(is_measure(config.SAVINGS) & F.col("fiscal_year").isNotNull())
+    key = ["fiscal_year", "entity_code", "budget_id", "severity"]
+    alerts = savings.withColumn("severity", savings_severity("per_capita", thresholds)).where(F.col("severity").isNotNull()) \
+        .join(sent.select(*key).distinct(), key, "left_anti").select("department_code", *key).distinct()
+
+    earlier = Window.partitionBy("department_code", "entity_code").orderBy("fiscal_year")
+    values = entity_year_values(savings.where(is_main()), by=["department_code"]).withColumn("previous", F.lag("value").over(earlier))
+    state, before = savings_state("value", thresholds), savings_state("previous", thresholds)
+    crossed = F.coalesce((state != "normal") & (state != before), F.lit(False))
+    moved = F.coalesce((F.col("previous") != 0) & (F.abs(F.col("value") - F.col("previous")) >= min_change * F.abs("previous")), F.lit(False))
+
+    counts = ["new_alerts", "threshold_crossings", "significant_changes"]
+    row = lambda *flags: [F.when(f, 1).otherwise(0).alias(c) for f, c in zip(flags, counts)]
+    reasons = alerts.select(*scope, *row(F.lit(True), F.lit(False), F.lit(False))) \
+        .unionByName(values.select(*scope, *row(F.lit(False), crossed, moved)))
+    return reasons.groupBy(*scope).agg(*[F.sum(c).alias(c) for c in counts]).where(F.greatest(*counts) > 0)
+
+
 def _signed_integer(c):
     """Signed, rounded and grouped: '+1,234' or '-56'."""
     return F.concat(F.when(F.col(c) >= 0, F.lit("+")).otherwise(F.lit("")), grouped_integer(c))

@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiscalis.plans import analytics, department, ingest, national, streams, upkeep
+from fiscalis.plans import analytics, department, history, ingest, national, streams, upkeep
 
 Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     """Name to job; every job takes (spark, tables_dir) and returns a DataFrame."""
-    modules = (department, national, ingest, upkeep, streams, analytics)
+    modules = (department, national, ingest, upkeep, history, streams, analytics)
     names = {
         department: ["entity_benchmarks", "share_above_benchmark", "best_and_worst",
                      "local_profile", "benchmark_gaps", "radar_scores", "top_financing",
@@ -30,14 +30,18 @@ def jobs() -> dict[str, Job]:
                    "national_benchmark_share", "national_best_and_worst",
                    "national_top_financing", "national_service_mix", "national_zone_summary",
                    "national_trends", "national_trend_changes", "national_profile_by_stratum",
-                   "group_summary", "entity_measure_matrix", "band_counts", "homonym_entities"],
+                   "group_summary", "entity_measure_matrix", "band_counts", "homonym_entities",
+                   "territory_figures", "stratum_benchmarks", "debt_indicators", "report_triggers"],
         ingest: ["ingest_ledger_extracts", "extract_file_report", "header_mapping_report",
-                 "rejected_extract_files", "extract_benchmarks", "combined_ledger"],
+                 "rejected_extract_files", "extract_benchmarks", "combined_ledger",
+                 "extend_ledger", "refresh_benchmarks", "refresh_dashboard"],
         upkeep: ["deduplicate_ledger", "validate_ledger", "merge_ledger_revisions",
                  "revision_changes", "stale_sent_alerts", "daily_digest", "weekly_digest",
                  "monthly_digest", "quarterly_digest"],
         streams: ["stream_ledger_ingest", "new_alerts_stream", "daily_digest_stream",
-                  "closed_day_digest_stream", "stream_threshold_alerts"],
+                  "closed_day_digest_stream", "stream_threshold_alerts",
+                  "closed_period_rollups", "corrected_kpis_stream", "savings_changes_stream"],
+        history: ["ledger_history", "reports_as_of", "alert_episodes", "alert_corrections"],
         analytics: ["approx_entity_count", "approx_savings_quantiles", "approx_frequent_labels",
                     "peer_clusters", "savings_forecast"],
     }

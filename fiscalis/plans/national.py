@@ -20,10 +20,11 @@ from fiscalis.operators import benchmarks as bm
 from fiscalis.operators import geography as geo
 from fiscalis.operators import kpis
 from fiscalis.operators import rankings
+from fiscalis.operators import reporting
 from fiscalis.operators import selection as sel_ops
 from fiscalis.operators import services as svc
 from fiscalis.operators import trends as tr
-from fiscalis.sources.tables import LEDGER, ZONES, read_table, write_table
+from fiscalis.sources.tables import LEDGER, SENT_ALERTS, ZONES, read_table, write_table
 
 SCOPE = ["department_code", "fiscal_year"]
 
@@ -402,3 +403,115 @@ SELECT entity_name, count(DISTINCT entity_code) AS code_count,
 FROM budget_ledger WHERE entity_name IS NOT NULL AND entity_code IS NOT NULL
 GROUP BY entity_name HAVING count(DISTINCT entity_code) >= 2
 """
+
+
+def territory_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures and mean profile of the nation, every region, department and federation, per year."""
+    cols = ("fiscal_year", *kpis.TERRITORY_LEVELS.values(), "entity_code", "budget_type", "measure", "amount", "population", "per_capita")
+    return kpis.territory_figures(national_main(spark, tables_dir, cols))
+
+
+TERRITORY_FIGURES_SQL = NATIONAL_SQL + """,
+leveled AS (
+  SELECT *, 'nation' AS level, '' AS code FROM nmain
+  UNION ALL SELECT *, 'region', region_code FROM nmain WHERE region_code IS NOT NULL
+  UNION ALL SELECT *, 'department', department_code FROM nmain WHERE department_code IS NOT NULL
+  UNION ALL SELECT *, 'group', group_code FROM nmain WHERE group_code IS NOT NULL),
+people AS (
+  SELECT fiscal_year, level, code, coalesce(sum(p), 0) AS population FROM (
+    SELECT fiscal_year, level, code, entity_code, max(population) AS p FROM leveled GROUP BY ALL) GROUP BY ALL),
+figures AS (
+  SELECT fiscal_year, level, code,
+    coalesce(sum(amount) FILTER (WHERE measure = 'Epargne brute'), 0) / 1e6 AS savings_total_m,
+    coalesce(sum(amount) FILTER (WHERE measure = 'Recettes totales hors emprunts'), 0) / 1e6 AS revenue_total_m,
+    count(DISTINCT entity_code) AS entity_count,
+    avg(per_capita) FILTER (WHERE measure = 'Epargne brute') AS s,
+    avg(per_capita) FILTER (WHERE measure = 'Recettes totales hors emprunts') AS r
+  FROM leveled GROUP BY ALL)
+SELECT fiscal_year, level, code, savings_total_m, revenue_total_m, entity_count, population,
+  s AS savings_per_head, r AS revenue_per_head, r - s AS spending_per_head,
+  CASE WHEN s IS NOT NULL AND r > 0 THEN s / r * 100 WHEN s IS NOT NULL AND r IS NOT NULL THEN 0 END AS savings_rate,
+  CASE WHEN s IS NOT NULL AND r > 0 THEN (r - s) / r * 100 WHEN s IS NOT NULL AND r IS NOT NULL THEN 0 END AS spending_ratio
+FROM figures JOIN people USING (fiscal_year, level, code)
+"""
+
+
+def stratum_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each municipality's profile against the mean of its own population band and year, with a verdict."""
+    cols = ("fiscal_year", "population_stratum", "entity_code", "budget_type", "measure", "per_capita")
+    main = national_main(spark, tables_dir, cols).where(F.col("population_stratum").isNotNull())
+    return bm.stratum_benchmarks(main)
+
+
+STRATUM_BENCHMARKS_SQL = NATIONAL_SQL + """,
+banded AS (
+  SELECT *, CASE WHEN measure = 'Epargne brute' THEN per_capita END AS sv,
+         CASE WHEN measure = 'Recettes totales hors emprunts' THEN per_capita END AS rv
+  FROM nmain WHERE population_stratum IS NOT NULL),
+own AS (SELECT fiscal_year, population_stratum, entity_code, avg(sv) AS s, avg(rv) AS r FROM banded GROUP BY ALL),
+band AS (SELECT fiscal_year, population_stratum, avg(sv) AS bs, avg(rv) AS br FROM banded GROUP BY ALL),
+rows AS (
+  SELECT fiscal_year, population_stratum, entity_code, unnest([
+    {'i': 'savings', 'l': s, 'b': bs, 'tol': 0.5, 'up': 1}, {'i': 'revenue', 'l': r, 'b': br, 'tol': 0.5, 'up': 1},
+    {'i': 'spending', 'l': r - s, 'b': br - bs, 'tol': 0.5, 'up': 1},
+    {'i': 'savings_rate', 'l': s / r * 100, 'b': CASE WHEN br > 0 THEN bs / br * 100 ELSE 0 END, 'tol': 0.05, 'up': 1},
+    {'i': 'spending_ratio', 'l': (r - s) / r * 100, 'b': CASE WHEN br > 0 THEN (br - bs) / br * 100 ELSE 0 END, 'tol': 0.05, 'up': -1}]) AS x
+  FROM own JOIN band USING (fiscal_year, population_stratum) WHERE s IS NOT NULL AND r > 0)
+SELECT fiscal_year, population_stratum, entity_code, x.i AS indicator, x.l AS local_value, x.b AS benchmark, x.l - x.b AS gap,
+  CASE WHEN abs(x.l - x.b) < x.tol OR (x.tol = 0.5 AND abs(x.l - x.b) = 0.5) THEN 'neutral'
+       WHEN (x.l - x.b) * x.up > 0 THEN 'favourable' ELSE 'unfavourable' END AS verdict
+FROM rows
+"""
+
+
+def debt_indicators(spark: SparkSession, tables_dir: str, max_years: float = 12.0) -> DataFrame:
+    """Debt per head and years to repay it, for every municipality and year with debt published."""
+    cols = ("fiscal_year", "entity_code", "budget_type", "measure", "per_capita")
+    return bm.debt_indicators(national_main(spark, tables_dir, cols), max_years)
+
+
+DEBT_INDICATORS_SQL = NATIONAL_SQL + """,
+means AS (
+  SELECT entity_code, fiscal_year, avg(per_capita) FILTER (WHERE measure = 'Stock de dette') AS d,
+         avg(per_capita) FILTER (WHERE measure = 'Epargne brute') AS s
+  FROM nmain GROUP BY ALL HAVING count(*) FILTER (WHERE measure = 'Stock de dette') > 0)
+SELECT entity_code, fiscal_year, d AS debt_per_head, s AS savings_per_head,
+  CASE WHEN s > 0 THEN d / s END AS years_to_repay,
+  CASE WHEN d IS NULL OR s IS NULL THEN NULL WHEN s > 0 THEN d / s > 12 ELSE d > 0 END AS alert
+FROM means
+"""
+
+
+def report_triggers(spark: SparkSession, tables_dir: str,
+                    thresholds: config.Thresholds = config.Thresholds()) -> DataFrame:
+    """Departments and years that are due for an automatic report, with the number of reasons of each kind."""
+    rows = national_rows(spark, tables_dir, _cols("entity_code", "budget_id", "budget_type", "measure", "per_capita"))
+    return reporting.report_triggers(rows, read_table(spark, tables_dir, SENT_ALERTS), thresholds)
+
+
+REPORT_TRIGGERS_SQL = NATIONAL_SQL + """,
+fresh AS (
+  SELECT department_code, fiscal_year, count(DISTINCT (entity_code, budget_id, severity)) AS n FROM (
+    SELECT *, CASE WHEN per_capita < -100 THEN 'danger' ELSE 'positive' END AS severity
+    FROM nat WHERE measure = 'Epargne brute' AND (per_capita < -100 OR per_capita > 300)) a
+  WHERE NOT EXISTS (SELECT 1 FROM sent_alerts s WHERE s.fiscal_year = a.fiscal_year AND s.entity_code = a.entity_code
+                    AND s.budget_id = a.budget_id AND s.severity = a.severity)
+  GROUP BY ALL),
+means AS (
+  SELECT department_code, fiscal_year, entity_code, avg(per_capita) AS v
+  FROM nmain WHERE measure = 'Epargne brute' GROUP BY ALL HAVING v IS NOT NULL),
+steps AS (
+  SELECT *, lag(v) OVER (PARTITION BY department_code, entity_code ORDER BY fiscal_year) AS p FROM means),
+moves AS (
+  SELECT department_code, fiscal_year,
+    count(*) FILTER (WHERE (v < -100 AND p >= -100) OR (v > 300 AND p <= 300)) AS crossings,
+    count(*) FILTER (WHERE p <> 0 AND abs(v - p) >= abs(p) / 2) AS changes
+  FROM steps GROUP BY ALL),
+scopes AS (SELECT department_code, fiscal_year FROM fresh UNION SELECT department_code, fiscal_year FROM moves)
+SELECT s.department_code, s.fiscal_year, coalesce(f.n, 0) AS new_alerts, coalesce(m.crossings, 0) AS threshold_crossings,
+       coalesce(m.changes, 0) AS significant_changes
+FROM scopes s
+LEFT JOIN fresh f ON f.fiscal_year = s.fiscal_year AND f.department_code IS NOT DISTINCT FROM s.department_code
+LEFT JOIN moves m ON m.fiscal_year = s.fiscal_year AND m.department_code IS NOT DISTINCT FROM s.department_code
+WHERE coalesce(f.n, 0) + coalesce(m.crossings, 0) + coalesce(m.changes, 0) > 0
+"""

@@ -21,8 +21,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder that holds ``<name>.parquet`` datasets."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one table of a folder that holds ``<name>.parquet`` datasets.
+
+    The ledger may also be one that grows by deliveries (``sources/stored_ledger.py``).
+    """
+    path = table_path(tables_dir, name)
+    if name == LEDGER:
+        from fiscalis.sources import stored_ledger
+        if stored_ledger.is_stored_ledger(spark, path):
+            return stored_ledger.read_stored_ledger(spark, path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("fiscal_year",),

@@ -7,6 +7,7 @@ rows, repeated keys, padded codes).
 import pytest
 
 from fiscalis.plans import department as dep
+from fiscalis.plans import history
 from fiscalis.plans import national as nat
 from fiscalis.plans import streams
 from fiscalis.plans import upkeep
@@ -84,6 +85,17 @@ CASES = {
                                 streams.STREAM_THRESHOLD_ALERTS_SQL),
     "closed_day_digest_stream": (streams.closed_day_digest_stream,
                                  streams.CLOSED_DAY_DIGEST_STREAM_SQL),
+    "ledger_history": (history.ledger_history, history.LEDGER_HISTORY_SQL),
+    "reports_as_of": (history.reports_as_of, history.REPORTS_AS_OF_SQL),
+    "alert_episodes": (history.alert_episodes, history.ALERT_EPISODES_SQL),
+    "alert_corrections": (history.alert_corrections, history.ALERT_CORRECTIONS_SQL),
+    "territory_figures": (nat.territory_figures, nat.TERRITORY_FIGURES_SQL),
+    "stratum_benchmarks": (nat.stratum_benchmarks, nat.STRATUM_BENCHMARKS_SQL),
+    "debt_indicators": (nat.debt_indicators, nat.DEBT_INDICATORS_SQL),
+    "report_triggers": (nat.report_triggers, nat.REPORT_TRIGGERS_SQL),
+    "closed_period_rollups": (streams.closed_period_rollups, streams.CLOSED_PERIOD_ROLLUPS_SQL),
+    "corrected_kpis_stream": (streams.corrected_kpis_stream, streams.CORRECTED_KPIS_STREAM_SQL),
+    "savings_changes_stream": (streams.savings_changes_stream, streams.SAVINGS_CHANGES_STREAM_SQL),
 }
 
 
