@@ -13,6 +13,8 @@ from fiscalis.llm.piece_encoding import encode_documents
 from fiscalis.llm.posting_ann import nearest_neighbours
 from fiscalis.llm.source_mix import mix_sources
 from fiscalis.llm.suffix_dedup import removal_report
+from fiscalis.llm.token_alignment import align_tokenizers
+from fiscalis.llm.token_count import count_tokens
 from fiscalis.llm.toxicity import fit, score_toxicity
 from fiscalis.llm.url_filter import judge_urls
 from fiscalis.sources.tables import read_table
@@ -67,3 +69,17 @@ def token_ids(spark: SparkSession, tables_dir: str, model_file: str | None = Non
     """SentencePiece tokens of all documents; the model lies in the folder TOKENIZER_DIR unless given."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_documents(read_table(spark, tables_dir, "documents"), model_file)
+
+
+def token_counts(spark: SparkSession, tables_dir: str, limit: int = 1024) -> DataFrame:
+    """Tokens of every document, and whether they are more than ``limit``; the vocabulary lies in the folder TOKENIZER_DIR."""
+    docs = read_table(spark, tables_dir, "documents")
+    return count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) \
+        .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in every document; both vocabularies lie in the folder TOKENIZER_DIR."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(read_table(spark, tables_dir, "documents"),
+                            os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
