@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from fiscalis.llm.byte_pairs import WORD_START, byte_letters
 from fiscalis.sources.tables import materialize
 
-BLOCK_BYTES = 8_000_000  # of text in a block
+BLOCK_BYTES = 4_000_000  # of text in a block
+BATCH = 5_000            # words encoded at a time; the library's results take much more room than the ids
 SPACE = "▁"
 
 
@@ -47,7 +48,7 @@ class BytePieces:
         self.bytes = {i: bytes(letters.get(c, 0) for c in piece) for piece, i in vocabulary.items()}
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [e.ids for i in range(0, len(words), BATCH) for e in self.tokenizer.encode_batch_fast(words[i:i + BATCH], add_special_tokens=False)]
 
 
 class SentencePieces:
