@@ -2,14 +2,18 @@
 
 Texts and a bounded sample of labelled documents become TF-IDF vectors, with
 document frequencies counted over the whole corpus. All terms of the sample
-count; those that mark one of the labels weigh more. Each text is compared with
-all examples through an inverted index, and the nearest vote by their distance.
+count; those that mark one of the labels weigh more. The nearest examples of a
+text vote by their distance.
+
+Examples stand in blocks. For the commonest terms, whose lists would name nearly
+every example, each block keeps its vectors side by side and the greatest value of
+every term. These maxima bound the cosine of a text with anything in the block, so
+blocks that cannot hold a nearer example are skipped. Rarer terms have inverted lists.
+Texts are compared in batches, and terms are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,8 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = re.compile(r"[^\W\d_]+")
-STEM = 5  # letters of a stem
+from fiscalis.llm.words import mix, prefix_hashes, slices, span_hashes, text_bytes
+
+STEM = 5       # letters of a stem
+COMMON = 1024  # terms kept side by side for every example
+BLOCK = 64     # examples in a block
+TEXTS = 128    # texts compared at a time
+
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_STEM_KEY = np.uint64(0x5DEECE66D)
 
 
 @dataclass(frozen=True)
@@ -31,49 +43,150 @@ class Settings:
     prior_weight: float = 0.5        # how much the label's share counts beside the votes
 
 
-def terms_of(text: str | None) -> list[str]:
-    """The words of a text, and the stems (first letters and a star) of longer ones."""
-    words = WORDS.findall(text.lower()) if text else []
-    return words + [w[:STEM] + "*" for w in words if len(w) > STEM]
+def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every word in the bytes of some texts, and of the stems of longer words.
+
+    Words are runs of letters; A-Z and their accented forms of Latin-1 count as lower case.
+    """
+    letter = _LETTER[data]
+    after = np.append(data[1:], 0)
+    signs = np.flatnonzero((data == 0xC2) | ((data == 0xE2) & ((after == 0x80) | (after == 0x81))))  # punctuation beyond ASCII
+    for step in range(3):
+        at = signs[(signs + step < len(data)) & ((step < 2) | (data[signs] == 0xE2))] + step
+        letter[at] = False
+    upper = np.flatnonzero((data == 0xC3) & (after >= 0x80) & (after <= 0x9E) & (after != 0x97)) + 1
+    data = data.copy()
+    data[upper] += 0x20
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(letter & (edge[:-1] | ~np.append(False, letter[:-1])[:len(letter)]))
+    ends = np.flatnonzero(letter & (edge[1:] | ~np.append(letter[1:], False)[:len(letter)])) + 1
+    sums = prefix_hashes(data, lower=True)
+    firsts = np.flatnonzero((data & 0xC0) != 0x80)  # where characters begin
+    begin = np.searchsorted(firsts, starts)
+    long = np.flatnonzero(np.searchsorted(firsts, ends) - begin > STEM)
+    stems = mix(span_hashes(sums, starts[long], firsts[begin[long] + STEM]) ^ _STEM_KEY)
+    texts = np.searchsorted(offsets, starts, "right") - 1
+    return np.concatenate((texts, texts[long])), np.concatenate((span_hashes(sums, starts, ends), stems))
+
+
+def _counted(groups: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct (group, term) once, in order, with its number of occurrences."""
+    order = np.lexsort((terms, groups))
+    groups, terms = groups[order], terms[order]
+    first = np.flatnonzero(np.append(True, (groups[1:] != groups[:-1]) | (terms[1:] != terms[:-1]))[:len(terms)])
+    return groups[first], terms[first], np.diff(np.append(first, len(terms)))
+
+
+def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of the texts with each text's terms of the vocabulary (by place) and their counts."""
+    data, offsets = text_bytes(texts)
+    for a, b in slices(offsets):
+        for i in range(a, b, TEXTS):
+            j = min(i + TEXTS, b)
+            of, keys = term_hashes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+            places = np.minimum(np.searchsorted(vocabulary, keys), max(len(vocabulary) - 1, 0))
+            known = vocabulary[places] == keys if len(vocabulary) else np.zeros(len(keys), bool)
+            yield i, j, *_counted(of[known], places[known])
 
 
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in inverted lists."""
-
-    def __init__(self, ids: list, labels: np.ndarray, votes: np.ndarray, weights: dict[str, float],
-                 of: np.ndarray, terms: np.ndarray, counts: np.ndarray, share: float, settings: Settings):
-        """``weights`` has all terms; example ``of[i]`` holds the one numbered ``terms[i]`` ``counts[i]`` times."""
-        self.ids, self.labels, self.votes, self.share, self.settings = ids, labels, votes, share, settings
-        self.place = {term: i for i, term in enumerate(weights)}
-        self.weights = np.array(list(weights.values()), float)
+    """Labelled examples as unit TF-IDF vectors, in blocks for common terms and inverted lists for the others."""
+
+    def __init__(self, ids: list, labels: np.ndarray, votes: np.ndarray, vocabulary: np.ndarray, weights: np.ndarray,
+                 sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, share: float, settings: Settings):
+        """``vocabulary`` has the sorted hashes of all terms. One example after another holds ``sizes`` terms, by their places in it.
+
+        Blocks and lists are made where texts are judged, so the driver neither holds nor sends them.
+        """
+        self.share, self.settings, self.vocabulary, self.weights = share, settings, vocabulary, weights
+        self.ids, self.labels, self.votes = ids, labels, votes
+        self.given = sizes.astype(np.int32), terms.astype(np.int32), counts.astype(np.int32)
+
+    def _arrange(self) -> None:
+        """Order the examples and build their blocks and lists from the terms given."""
+        sizes, terms, counts = self.given
+        self.given, ids = None, self.ids
+        of = np.repeat(np.arange(len(ids)), sizes)
         values = (1 + np.log(counts)) * self.weights[terms]
-        lengths = np.sqrt(np.bincount(of, values ** 2, len(ids)))
+        values /= np.sqrt(np.bincount(of, values ** 2, len(ids)))[of] if len(of) else 1
+        # Examples with the same strongest term stand together, which keeps a block's maxima low.
+        strongest = np.zeros(len(ids), np.int64)
+        by_value = np.argsort(values, kind="stable")
+        strongest[of[by_value]] = terms[by_value]
+        order = np.lexsort((np.arange(len(ids)), strongest))
+        self.ids, self.labels, self.votes = [ids[i] for i in order], self.labels[order], self.votes[order]
+        self.rank = order  # among equally near examples the first given comes first
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        of = place[of]
+        held = np.bincount(terms, minlength=len(self.vocabulary))
+        common = np.sort(np.argsort(-held, kind="stable")[:COMMON])
+        self.column = np.full(len(self.vocabulary), -1, np.int32)  # of each common term
+        self.column[common] = np.arange(len(common))
+        dense = self.column[terms] >= 0
+        self.common = np.zeros((len(common), len(ids)), np.float32)
+        self.common[self.column[terms[dense]], of[dense]] = values[dense]
+        self.blocks = np.arange(0, len(ids), BLOCK)
+        self.most = np.maximum.reduceat(self.common, self.blocks, axis=1) if len(ids) else np.zeros((0, 0), np.float32)
+        of, terms, values = of[~dense], terms[~dense], values[~dense]
         order = np.argsort(terms, kind="stable")
-        self.examples, self.values = of[order].astype(np.int32), (values / lengths[of])[order]
-        self.ends = np.append(0, np.cumsum(np.bincount(terms, minlength=len(weights))))
-
-    def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples with a common term and their cosines, nearest first."""
-        places = np.array(sorted(self.place[t] for t in counts))
-        names = {self.place[t]: n for t, n in counts.items()}
-        values = (1 + np.log([names[i] for i in places.tolist()])) * self.weights[places]
-        values /= np.linalg.norm(values)
-        lists = [slice(a, b) for a, b in zip(self.ends[places].tolist(), self.ends[places + 1].tolist())]
-        products = np.concatenate([self.values[at] * value for at, value in zip(lists, values.tolist())])
-        cosines = np.bincount(np.concatenate([self.examples[at] for at in lists]), products, len(self.ids))
-        k = min(self.settings.neighbours, len(cosines))
-        found = np.flatnonzero(cosines >= max(np.partition(cosines, -k)[-k], 1e-12))
-        found = found[np.lexsort((found, -cosines[found]))][:k]
-        return found, cosines[found]
+        self.examples, self.values = of[order].astype(np.int32), values[order].astype(np.float32)
+        self.ends = np.append(0, np.cumsum(np.bincount(terms, minlength=len(self.vocabulary))))
+
+    def cosines(self, n: int, of: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Cosines of ``n`` texts with all examples; those that cannot be among the nearest may lack common terms."""
+        values = (1 + np.log(counts)) * self.weights[terms]
+        values = (values / np.sqrt(np.bincount(of, values ** 2, n))[of]).astype(np.float32)
+        column = self.column[terms]
+        dense = column >= 0
+        texts = np.zeros((n, len(self.common)), np.float32)
+        texts[of[dense], column[dense]] = values[dense]
+        of, terms, values = of[~dense], terms[~dense], values[~dense]
+        size = self.ends[terms + 1] - self.ends[terms]
+        at = np.arange(size.sum()) + np.repeat(self.ends[terms] - (np.cumsum(size) - size), size)
+        cells = np.repeat(of, size) * len(self.ids) + self.examples[at]
+        found = np.bincount(cells, np.repeat(values, size) * self.values[at], n * len(self.ids)).astype(np.float32).reshape(n, -1)
+
+        k = min(self.settings.neighbours, len(self.ids))
+        bound = np.maximum.reduceat(found, self.blocks, axis=1) + texts @ self.most + 1e-5
+        best = np.zeros(n, np.float32)  # of each text, a value that k examples reach
+        read = np.zeros(bound.shape, bool)
+        first = np.argsort(-bound, axis=1)[:, :-(-k // BLOCK) + 1]
+        np.put_along_axis(read, first, True, 1)
+        for wanted in (read, None):
+            if wanted is None:
+                wanted = ~read & (bound >= best[:, None])
+            for b in np.flatnonzero(wanted.any(0)):
+                rows, part = np.flatnonzero(wanted[:, b]), slice(self.blocks[b], self.blocks[b] + BLOCK)
+                found[rows, part] += texts[rows] @ self.common[:, part]
+            if wanted is read:
+                best = np.partition(found, -k, axis=1)[:, -k]
+        return found
+
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, list[list]]:
+        """Probability of the label for each text, and the ids of its three nearest examples."""
+        scores, evidence = np.full(len(texts), float(self.share)), [[] for _ in range(len(texts))]
+        k, prior = min(self.settings.neighbours, len(self.ids)), self.settings.prior_weight
+        if self.given is not None:
+            self._arrange()
+        for i, j, of, terms, counts in _known_terms(texts, self.vocabulary) if k else ():
+            if not len(of):
+                continue
+            cosines = self.cosines(j - i, of, terms, counts)
+            least = np.maximum(np.partition(cosines, -k, axis=1)[:, -k], 1e-12)
+            for n in np.unique(of):
+                near = np.flatnonzero(cosines[n] >= least[n])
+                near = near[np.lexsort((self.rank[near], -cosines[n][near]))][:k]
+                votes = self.votes[near] / (1.1 - cosines[n][near].astype(float))
+                scores[i + n] = (votes @ self.labels[near] + prior * self.share) / (votes.sum() + prior)
+                evidence[i + n] = [self.ids[e] for e in near[:3]]
+        return scores, evidence
 
     def score(self, text: str | None) -> tuple[float, list]:
-        """Probability of the label and the ids of the three nearest examples."""
-        counts = Counter(t for t in terms_of(text) if t in self.place)
-        found, cosines = self.nearest(counts) if counts else (np.empty(0, np.int64), np.empty(0))
-        votes = self.votes[found] / (1.1 - cosines)
-        prior = self.settings.prior_weight
-        value = (votes @ self.labels[found] + prior * self.share) / (votes.sum() + prior)
-        return float(value), [self.ids[i] for i in found[:3]]
+        """Probability of the label for one text and the ids of its three nearest examples."""
+        scores, evidence = self.judge(pa.array([text], pa.string()))
+        return float(scores[0]), evidence[0]
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, n: dict[int, int]) -> np.ndarray:
@@ -101,54 +214,52 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, settings: Settings =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [Counter(terms_of(text)) for text in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array([list(c) for c in held], pa.list_(pa.string())),
-                 pa.array([list(c.values()) for c in held], pa.list_(pa.int32()))], ["doc_id", "toxic", "text_key", "terms", "counts"])
+            data, offsets = text_bytes(batch.column(3))
+            cells: list[tuple[bytes, bytes]] = []
+            for i, j in slices(offsets):
+                of, terms, counts = _counted(*term_hashes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]))
+                ends = np.searchsorted(of, np.arange(j - i + 1))
+                cells += [(terms[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes()) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array([c[n] for c in cells], pa.binary()) for n in (0, 1))],
+                                             ["doc_id", "toxic", "text_key", "terms", "counts"])
 
     rows = sample.select(F.col("doc_id").cast("string"), F.col("toxic").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        count, "doc_id string, toxic long, text_key long, terms array<string>, counts array<int>").toArrow().sort_by("doc_id").combine_chunks()
+        count, "doc_id string, toxic long, text_key long, terms binary, counts binary").toArrow().sort_by("doc_id").combine_chunks()
     ids, flags = rows["doc_id"].to_pylist(), rows["toxic"].to_numpy()
     sizes = {label: int((flags == label).sum()) for label in (0, 1)}
+    none = np.empty(0, np.int64)
     if not all(sizes.values()):
-        none = np.empty(0, np.int64)
-        return ExampleIndex([], none, none, {}, none, none, none, share, settings)
-    lists = rows["terms"].combine_chunks()
-    coded = lists.flatten().dictionary_encode()
-    vocabulary, terms = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-    of = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+        return ExampleIndex([], none, none, none.astype(np.uint64), none.astype(float), none, none, none, share, settings)
+    held = [np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("terms", np.uint64), ("counts", np.int32))]
+    vocabulary, terms = np.unique(held[0], return_inverse=True)
+    lengths = np.array([len(t) // 8 for t in rows["terms"].to_pylist()])
+    of = np.repeat(np.arange(len(ids)), lengths)
     # Copies of a text are one piece of evidence.
     once = np.zeros(len(ids), bool)
     once[np.unique(np.stack((rows["text_key"].to_numpy(), flags)), axis=1, return_index=True)[1]] = True
-    held = [np.bincount(terms[once[of] & (flags[of] == label)], minlength=len(vocabulary)) for label in (0, 1)]
-    evidence = _evidence(held[1], held[0], {label: int((once & (flags == label)).sum()) for label in (0, 1)})
-    strength = np.clip(evidence / settings.min_evidence, settings.faint, 1)
-    idf = document_weights(docs, vocabulary)
-    weights = {term: idf[term] * by for term, by in zip(vocabulary, strength.tolist())}
+    seen = [np.bincount(terms[once[of] & (flags[of] == label)], minlength=len(vocabulary)) for label in (0, 1)]
+    evidence = _evidence(seen[1], seen[0], {label: int((once & (flags == label)).sum()) for label in (0, 1)})
+    weights = document_weights(docs, vocabulary) * np.clip(evidence / settings.min_evidence, settings.faint, 1)
     # A label's examples stand for all its labelled documents.
     votes = np.where(flags == 1, share / sizes[1], (1 - share) / sizes[0]) * len(ids)
-    counts = rows["counts"].combine_chunks().flatten().to_numpy()
-    return ExampleIndex(ids, flags.astype(float), votes, weights, of, terms, counts, share, settings)
+    return ExampleIndex(ids, flags.astype(float), votes, vocabulary, weights, lengths, terms, held[1], share, settings)
 
 
-def document_weights(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+def document_weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """Inverse document frequency of each term, counted over all documents."""
-    wanted = set(vocabulary)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = Counter(), 0
+        held = np.zeros(len(vocabulary) + 1, np.int64)  # the last one counts documents
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found.update(wanted.intersection(terms_of(text)))
-                n += 1
-        found[""] = n
-        yield pa.RecordBatch.from_arrays([pa.array(list(found)), pa.array(list(found.values()), pa.int64())], ["term", "n"])
+            held[-1] += len(batch)
+            for _, _, _, terms, _ in _known_terms(batch.column(0), vocabulary):
+                np.add.at(held, terms, 1)
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], ["term", "n"])
 
-    if not vocabulary:
-        return {}
-    df = {row["term"]: row["n"] for row in docs.select("text").mapInArrow(count, "term string, n long")
-          .groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    return {term: float(np.log((1 + df[""]) / (1 + df.get(term, 0))) + 1) for term in vocabulary}
+    counts = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(len(vocabulary) + 1)
+    held[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return np.log((1 + held[-1]) / (1 + held[:-1])) + 1
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
@@ -161,10 +272,9 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            judged = [index.score(text) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s for s, _ in judged], pa.float64()), pa.array([int(s >= 0.5) for s, _ in judged], pa.int32()),
-                 pa.array([e for _, e in judged], pa.list_(pa.string()))], ["row", "score", "predicted", "evidence"])
+            scores, evidence = index.judge(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)),
+                                              pa.array(evidence, pa.list_(pa.string()))], ["row", "score", "predicted", "evidence"])
 
     rows = docs.select(F.struct("*").alias("row"), "text")
     return rows.mapInArrow(judge, f"row {rows.schema['row'].dataType.simpleString()}, score double, predicted int, evidence array<string>")

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -287,3 +288,26 @@ def test_empty_tables(docs):
     for out in (jaccard_join.near_duplicates(none), suffix_dedup.removal_report(none), backoff_lm.score_texts(none, F.lit(True)),
                 source_mix.mixed_documents(none), piece_encoding.encode_documents(none, model)):
         assert out.count() == 0
+
+
+def test_skipped_examples_are_never_among_the_nearest(spark, monkeypatch):
+    # Made-up examples: few common terms and small blocks, so that many blocks are skipped.
+    monkeypatch.setattr(toxicity, "COMMON", 40)
+    monkeypatch.setattr(toxicity, "BLOCK", 8)
+    chance = random.Random(9)
+    words = ["".join(chance.choice("abcdefgh") for _ in range(4)) for _ in range(80)]
+    topics = [chance.sample(words, 12) for _ in range(12)]
+    rows = [(i, " ".join(chance.choices(topics[i % 12], k=20) + chance.choices(words, k=2)), i % 3 // 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.fit(df.select("doc_id", "text"), df.select("doc_id", "toxic"), F.lit(True))
+    sizes, terms, counts = index.given
+    vectors = np.zeros((400, len(index.vocabulary)))
+    vectors[np.repeat(np.arange(400), sizes), terms] = (1 + np.log(counts)) * index.weights[terms]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    texts = {str(i): t for i, t, _ in rows}
+    asked = pa.array([texts[i] for i in index.ids])
+    index.score("")  # the examples are put in their final order
+    want = (vectors @ vectors.T)[:, index.rank]
+    found = np.concatenate([index.cosines(j - i, *held) for i, j, *held in toxicity._known_terms(asked, index.vocabulary)])
+    assert np.allclose(np.sort(found, axis=1)[:, -15:], np.sort(want, axis=1)[:, -15:], atol=1e-5)
+    assert (found < want - 0.01).any()  # some were skipped
