@@ -15,7 +15,7 @@ starts a new piece whatever came before, which keeps the matrices small.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 import sentencepiece
@@ -46,7 +46,7 @@ class Pieces:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.pieces = {model.id_to_piece(i): (model.get_score(i), i) for i in ids if not special(i) and not model.is_byte(i)}
         self.ranks = {piece: -score for piece, (score, _) in self.pieces.items()}
-        self.text = {i: piece for piece, (_, i) in self.pieces.items()}
+        self.decoded = {i: piece.replace(SPACE, " ").encode() for piece, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.longest = max(map(len, self.pieces))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
@@ -72,7 +72,7 @@ class Pieces:
         """Whether two pieces stay apart when their joined text is merged."""
         known = self.pairs.get((one, other))
         if known is None:
-            if len(self.pairs) > 2_000_000:
+            if len(self.pairs) > 700_000:
                 self.pairs.clear()
             known = self.pairs[one, other] = self.merge(one + other) == [one, other]
         return known
@@ -106,7 +106,7 @@ class Pieces:
     def word(self, text: str) -> list[int]:
         known = self.words.get(text)
         if known is None:
-            if len(self.words) > 500_000:
+            if len(self.words) > 250_000:
                 self.words.clear()
             known = self.words[text] = [i for piece in self.merge(text) for i in self.ids(piece)] if len(text) < SHORT else \
                 self.paths(text, 0, "", len(text), True)[OPEN]
@@ -136,9 +136,13 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text of tokens; the mark of a space reads as a space."""
-        values = {i: b for b, i in self.bytes.items()}
-        data = b"".join(bytes([values[i]]) if i in values else self.text[i].replace(SPACE, " ").encode() for i in ids)
-        return data.decode("utf-8", "replace")[1:]
+        return b"".join(map(self.decoded.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
+@lru_cache(maxsize=2)
+def vocabulary(model_file: str) -> Pieces:
+    """The vocabulary with what it has learned about words and pairs, once per worker process."""
+    return Pieces(model_file)
 
 
 def product(one: Transfer, other: Transfer) -> Transfer:
@@ -157,28 +161,32 @@ def encode_documents(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> Da
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``exact`` says
     whether decoding gives the text back; it does unless the text holds the
     character U+2581, which stands for a space. Null and empty texts have no
-    tokens. Repeated rows stay; an empty table gives an empty result.
+    tokens. Repeated rows stay; an empty table gives an empty result. The model
+    file must lie at the same path on every executor.
     """
-    pieces = Pieces(model_file)  # some ten thousand entries, sent to every task
-    margin = pieces.longest
+    margin = vocabulary(model_file).longest
     marked = F.concat(F.when(F.length("text") > 0, SPACE).otherwise(""),
                       F.replace(F.coalesce("text", F.lit("")), F.lit(" "), F.lit(SPACE)))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), marked.alias("marked"))
+    plain = ~F.contains(F.coalesce("text", F.lit("")), F.lit(SPACE))  # a mark in the text itself is read as a space
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), marked.alias("marked"), plain.alias("plain"))
     rows = rows.withColumn("size", F.char_length("marked"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def finish(tokens: list[list[int]], marked: list[str]) -> list[pa.Array]:
-        exact = [pieces.decode(t) == m[1:].replace(SPACE, " ") for t, m in zip(tokens, marked)]
+    def finish(tokens: list[list[int]], marked: list[str], plain: list[bool]) -> list[pa.Array]:
+        decode = vocabulary(model_file).decode
+        exact = [p and decode(t) == m[1:].replace(SPACE, " ") for t, m, p in zip(tokens, marked, plain)]
         return [pa.array([max(len(m) - 1, 0) for m in marked], pa.int64()), pa.array(tokens, pa.list_(pa.int32())), pa.array(exact)]
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = vocabulary(model_file)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                 marked = part.column(2).to_pylist()
                 tokens = [pieces.transfer(m, 0, len(m))[OPEN][OPEN] if m else [] for m in marked]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *finish(tokens, marked)], NAMES)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *finish(tokens, marked, part.column(3).to_pylist())], NAMES)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = vocabulary(model_file)
         for batch in batches:
             matrices = []
             for text, begin, length in zip(*(batch.column(c).to_pylist() for c in (3, 4, 5))):
@@ -187,7 +195,7 @@ def encode_documents(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> Da
                                  for (a, b), ways in matrix.items() for (c, d), ids in ways.items()])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array([t[b:b + n] for t, b, n in zip(*(batch.column(c).to_pylist() for c in (3, 4, 5)))]),
-                 pa.array(matrices, pa.list_(WAY))], ["doc_id", "text_key", "number", "part", "matrix"])
+                 pa.array(matrices, pa.list_(WAY)), batch.column(6)], ["doc_id", "text_key", "number", "part", "matrix", "plain"])
 
     def combine(document: pa.Table) -> pa.Table:
         document = document.sort_by("number")
@@ -202,18 +210,18 @@ def encode_documents(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> Da
             matrices.append(matrix)
         tokens = reduce(product, matrices)[OPEN][OPEN]
         columns = [document["doc_id"].slice(0, copies), document["text_key"].slice(0, copies),
-                   *(c.take(pa.array([0] * copies)) for c in finish([tokens], ["".join(parts["part"].to_pylist())]))]
+                   *(c.take(pa.array([0] * copies)) for c in finish([tokens], ["".join(parts["part"].to_pylist())], [parts["plain"][0].as_py()]))]
         return pa.table(dict(zip(NAMES, columns)))
 
     result = f"doc_id {kind}, text_key long, n_chars long, tokens array<int>, exact boolean"
-    short = rows.where(F.col("size") <= chunk).select("doc_id", "text_key", "marked").mapInArrow(whole, result)
+    short = rows.where(F.col("size") <= chunk).select("doc_id", "text_key", "marked", "plain").mapInArrow(whole, result)
     at = F.col("number") * chunk
     start = F.greatest(at - margin, F.lit(0))
     cut = rows.where(F.col("size") > chunk) \
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / chunk).cast("int")))) \
         .select("doc_id", "text_key", "number", F.substring("marked", start + 1, F.lit(chunk + 2 * margin)).alias("text"),
-                (at - start).cast("int").alias("begin"), F.least(F.lit(chunk), F.col("size") - at).cast("int").alias("length"))
+                (at - start).cast("int").alias("begin"), F.least(F.lit(chunk), F.col("size") - at).cast("int").alias("length"), "plain")
     way = "array<struct<over:int,before:string,out:int,after:string,tokens:array<int>>>"
-    long = cut.mapInArrow(chunks, f"doc_id {kind}, text_key long, number int, part string, matrix {way}") \
+    long = cut.mapInArrow(chunks, f"doc_id {kind}, text_key long, number int, part string, matrix {way}, plain boolean") \
         .groupBy("doc_id", "text_key").applyInArrow(combine, result)
     return short.union(long)

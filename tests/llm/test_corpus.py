@@ -311,3 +311,10 @@ def test_skipped_examples_are_never_among_the_nearest(spark, monkeypatch):
     found = np.concatenate([index.cosines(j - i, *held) for i, j, *held in toxicity._known_terms(asked, index.vocabulary)])
     assert np.allclose(np.sort(found, axis=1)[:, -15:], np.sort(want, axis=1)[:, -15:], atol=1e-5)
     assert (found < want - 0.01).any()  # some were skipped
+
+
+def test_text_with_the_mark_of_a_space_is_not_exact(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.createDataFrame([(1, "a▁b"), (2, "a b"), (3, "a b " * 40 + "▁")], "doc_id long, text string")
+    for chunk in (piece_encoding.CHUNK, 50):
+        assert {r.doc_id: r.exact for r in piece_encoding.encode_documents(docs, model, chunk).collect()} == {1: False, 2: True, 3: False}
