@@ -72,7 +72,7 @@ class Pieces:
         """Whether two pieces stay apart when their joined text is merged."""
         known = self.pairs.get((one, other))
         if known is None:
-            if len(self.pairs) > 700_000:
+            if len(self.pairs) > 200_000:
                 self.pairs.clear()
             known = self.pairs[one, other] = self.merge(one + other) == [one, other]
         return known
@@ -106,7 +106,7 @@ class Pieces:
     def word(self, text: str) -> list[int]:
         known = self.words.get(text)
         if known is None:
-            if len(self.words) > 250_000:
+            if len(self.words) > 100_000:
                 self.words.clear()
             known = self.words[text] = [i for piece in self.merge(text) for i in self.ids(piece)] if len(text) < SHORT else \
                 self.paths(text, 0, "", len(text), True)[OPEN]

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from fiscalis.llm.words import mix, prefix_hashes, slices, span_hashes, text_byt
 STEM = 5       # letters of a stem
 COMMON = 1024  # terms kept side by side for every example
 BLOCK = 64     # examples in a block
-TEXTS = 128    # texts compared at a time
+TEXTS = 64     # texts compared at a time
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -272,9 +273,9 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = index.judge(batch.column(1))
+            scores, evidence = index.judge(pc.struct_field(batch.column(0), "text"))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)),
                                               pa.array(evidence, pa.list_(pa.string()))], ["row", "score", "predicted", "evidence"])
 
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(F.struct("*").alias("row"))
     return rows.mapInArrow(judge, f"row {rows.schema['row'].dataType.simpleString()}, score double, predicted int, evidence array<string>")
