@@ -45,17 +45,20 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ngrams(tokens: np.ndarray, stops: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to ``order``: the place of each n-gram's last token and its hash."""
+    """For each length up to ``order``: the place of each n-gram's last token and its hash.
+
+    The lowest bit of a hash tells single tokens (1) from longer n-grams (0).
+    """
     begin = np.repeat(np.append(0, stops[:-1] + 1), np.diff(np.append(-1, stops)))
     inside = np.arange(len(tokens)) - begin
-    places, grams = np.arange(len(tokens)), tokens
-    out = [(places, grams)]
-    full = grams
+    places = np.arange(len(tokens))
+    out = [(places, tokens | np.uint64(1))]
+    full = tokens
     for length in range(2, order + 1):
         longer = np.zeros(len(tokens), np.uint64)
         longer[1:] = W.mix(full[:-1] * np.uint64(0xD6E8FEB86659FD93) + tokens[1:] + np.uint64(length))
         places = np.flatnonzero(inside >= length - 1)
-        out.append((places, longer[places]))
+        out.append((places, longer[places] & ~np.uint64(1)))
         full = longer
     return out
 
@@ -67,7 +70,7 @@ class _Request:
         self.tokens, self.stops = _tokens(texts)
         self.grams = _ngrams(self.tokens, self.stops, order)
         keys, self.which = np.unique(np.concatenate([g for _, g in self.grams]), return_inverse=True)
-        shard = keys % np.uint64(shards)
+        shard = (keys >> np.uint64(1)) % np.uint64(shards)
         self.order = np.argsort(shard, kind="stable")
         self.keys = keys[self.order]
         self.ends = np.searchsorted(shard[self.order], np.arange(shards + 1, dtype=np.uint64))
@@ -79,13 +82,10 @@ def _ask(order: int, shards: int):
         learned = np.repeat(block["learn"].to_numpy().astype(np.float64), np.diff(np.append(-1, r.stops)))
         weights = np.concatenate([learned[places] for places, _ in r.grams])
         counts = np.bincount(r.which, weights, len(r.keys)).astype(np.int32)[r.order]
-        single = np.zeros(len(r.keys), bool)  # which n-grams are single tokens
-        single[r.which[:len(r.tokens)]] = True
-        single = single[r.order]
         used = np.flatnonzero(np.diff(r.ends))
         cut = lambda x: pa.array([x[r.ends[i]:r.ends[i + 1]].tobytes() for i in used], pa.binary())
         return pa.table({"shard": pa.array(used, pa.int64()), "block": pa.array(np.full(len(used), block["block"][0].as_py()), pa.int64()),
-                         "keys": cut(r.keys), "counts": cut(counts), "single": cut(single)})
+                         "keys": cut(r.keys), "counts": cut(counts)})
     return ask
 
 
@@ -93,10 +93,8 @@ def _count(shard: pa.Table) -> pa.Table:
     """Training counts of a shard's n-grams over all blocks, handed back to each block in its own order."""
     read = lambda name, kind: np.frombuffer(b"".join(shard[name].to_pylist()), kind)
     keys, which = np.unique(read("keys", np.uint64), return_inverse=True)
-    own, single = read("counts", np.int32), read("single", bool)
-    total = np.bincount(which, own, len(keys)).astype(np.int64)
-    words = np.zeros(len(keys), bool)
-    words[which[single]] = True
+    total = np.bincount(which, read("counts", np.int32), len(keys)).astype(np.int64)
+    words = (keys & np.uint64(1)).astype(bool)
     ends = np.cumsum([0] + [len(x) // 8 for x in shard["keys"].to_pylist()])
     answer = total[which]
     n = len(shard)
@@ -158,7 +156,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, smoothing: float
     blocks = max(size // BLOCK_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shards = size * order // (6 * SHARD_NGRAMS) + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    asked = rows.groupBy("block").applyInArrow(_ask(order, shards), "shard long, block long, keys binary, counts binary, single binary")
+    asked = rows.groupBy("block").applyInArrow(_ask(order, shards), "shard long, block long, keys binary, counts binary")
     answers = materialize(asked.groupBy("shard").applyInArrow(
         _count, "block long, shard long, answer binary, wide boolean, vocabulary long, tokens long"), "ngram-counts")
     vocabulary, total = answers.agg(F.coalesce(F.sum("vocabulary"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
