@@ -7,8 +7,9 @@ find them without one array over the whole corpus:
    is one. The choice depends on the window only, so equal passages have an
    anchor at the same place in them. Anchors that occur once are done with.
 2. For each repeated anchor the segment of text is cut out whose windows chose it,
-   so that every window lies in one segment. Equal segments become one row before they are shuffled, so a passage
-   in a third of all documents is no heavier than others.
+   so that every window lies in one segment. Segments are known by a hash; of equal ones
+   the bytes of one are fetched, so a passage in a third of all documents is no heavier
+   than others.
 3. Segments with the same anchor meet in one shard, whose suffix array puts equal
    passages next to each other. Where one anchor's segments would overfill a
    shard, longer anchors take its place and are counted by hash instead.
@@ -50,7 +51,7 @@ def _windows_minima(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
 def find_anchors(docs: DataFrame, length: int) -> DataFrame:
     """``text_key`` and ``anchor`` (hash) of every text of ``length`` bytes or more, with the segment of its windows.
 
-    The segment goes from byte ``start`` to byte ``end``.
+    The segment goes from byte ``start`` to byte ``end``; ``segment`` is a hash of its bytes and its anchor.
     """
     width = length - ANCHOR + 1
 
@@ -69,13 +70,15 @@ def find_anchors(docs: DataFrame, length: int) -> DataFrame:
                         to = min(at + PIECE + length - 1, end)
                         hashes = W.mix((sums[at + ANCHOR:to + 1] - sums[at:to + 1 - ANCHOR]) * inverse[at:to + 1 - ANCHOR])
                         places, first_window, last_window = _windows_minima(hashes, width)
-                        rows.append((np.full(len(places), keys[i]), first_window + (at - start), last_window + (at - start + length),
-                                     hashes[places].view(np.int64)))
+                        begin, stop = first_window + at, last_window + (at + length)
+                        segment = W.mix(W.span_hashes(sums, begin, stop) + hashes[places])
+                        rows.append((np.full(len(places), keys[i]), begin - start, stop - start,
+                                     hashes[places].view(np.int64), segment.view(np.int64)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)],
-                                                     ["text_key", "start", "end", "anchor"])
+                                                     ["text_key", "start", "end", "anchor", "segment"])
 
-    return docs.select("text_key", "text").mapInArrow(find, "text_key long, start long, end long, anchor long")
+    return docs.select("text_key", "text").mapInArrow(find, "text_key long, start long, end long, anchor long, segment long")
 
 
 def _search(length: int):
@@ -204,34 +207,35 @@ def _search_common(segments: DataFrame, length: int) -> DataFrame:
 def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     """``text_key`` and ``ranges``, the byte ranges of each text that repeat, merged and in order.
 
-    ``docs`` has ``doc_id`` and ``text``; ``text_key`` is ``xxhash64(text)``.
-    Equal texts are searched once: of each, the row with the smallest id.
+    ``docs`` has a column ``text``; ``text_key`` is ``xxhash64(text)``.
+    Equal texts repeat as a whole and stand for one text elsewhere.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    texts = docs.groupBy("text_key", "doc_id").agg(F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("size")) \
-        .groupBy("text_key").agg(F.sum("rows").alias("copies"), F.min(F.struct("doc_id", "rows")).alias("kept"), F.max("size").alias("size"))
-    texts = materialize(texts, "texts")
+    docs = docs.select("text", F.xxhash64("text").alias("text_key"))
+    texts = materialize(docs.groupBy("text_key").agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size")), "texts")
     anchors = materialize(find_anchors(docs, length), "anchors")
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = anchors.join(repeated, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("places"))
-    places = places.join(texts, "text_key").select(F.col("text_key").alias("k"), "places", "kept")
-    segments = docs.join(places, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("kept.doc_id"))) \
-        .select("text_key", "kept.rows", F.encode("text", "UTF-8").alias("bytes"), F.explode("places").alias("p")) \
-        .select("text_key", "rows", "p.start", "p.anchor",
-                F.substring("bytes", (F.col("p.start") + 1).cast("int"), (F.col("p.end") - F.col("p.start")).cast("int")).alias("bytes")) \
-        .withColumn("segment", F.xxhash64("anchor", "bytes"))
-    segments = materialize(segments, "segments")
 
-    distinct = segments.groupBy("segment").agg(
-        F.round(F.sum(1 / F.col("rows"))).cast("long").alias("copies"), F.min("text_key").alias("text_key"),
-        F.min("start").alias("start"), F.min("anchor").alias("anchor"), F.any_value("bytes").alias("bytes"))
-    size = segments.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    # Each different segment with one of its places, and whether it has others.
+    place = F.struct("text_key", "start", "end")
+    segments = anchors.groupBy("segment").agg(F.min("anchor").alias("anchor"), F.min(place).alias("low"), F.max(place).alias("high")) \
+        .select("segment", "anchor", "low", F.when(F.col("low") == F.col("high"), 1).otherwise(2).cast("long").alias("copies"))
+    segments = materialize(segments, "segments")
+    size = F.col("low.end") - F.col("low.start")
+    repeated = materialize(segments.groupBy("anchor").agg(F.sum("copies").alias("places"), F.sum(size).alias("size")).where("places > 1"), "repeated-anchors")
+    total = repeated.agg(F.sum("size")).first()[0] or 0
+
+    wanted = segments.join(repeated.select("anchor", (F.col("size") > SHARD_BYTES).alias("common")), "anchor") \
+        .groupBy(F.col("low.text_key").alias("text_key")) \
+        .agg(F.collect_list(F.struct("segment", "anchor", "copies", "common", "low.start", "low.end")).alias("wanted"))
+    distinct = docs.groupBy("text_key").agg(F.any_value("text").alias("text")).join(wanted, "text_key") \
+        .select("text_key", F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("w")) \
+        .select("text_key", "w.segment", "w.anchor", "w.copies", "w.common", "w.start",
+                F.substring("bytes", (F.col("w.start") + 1).cast("int"), (F.col("w.end") - F.col("w.start")).cast("int")).alias("bytes"))
     distinct = materialize(distinct, "distinct-segments")
-    common = distinct.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") > SHARD_BYTES).select("anchor")
-    found = distinct.join(common, "anchor", "left_anti").withColumn("shard", F.pmod("anchor", F.lit(size // SHARD_BYTES + 1))) \
+    found = distinct.where("NOT common").withColumn("shard", F.pmod("anchor", F.lit(total // SHARD_BYTES + 1))) \
         .groupBy("shard").applyInArrow(_search(length), "segment long, begin long, end long") \
-        .union(_search_common(distinct.join(common, "anchor"), length))
-    parts = segments.select("segment", "text_key", "start").join(found, "segment") \
+        .union(_search_common(distinct.where("common"), length))
+    single = anchors.join(texts.where("copies > 1"), "text_key", "left_anti")  # the others go as a whole
+    parts = single.select("segment", "text_key", "start").join(found, "segment") \
         .select("text_key", F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")).alias("range"))
     whole = texts.where((F.col("copies") > 1) & (F.col("size") >= length)) \
         .select("text_key", F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end")).alias("range"))
