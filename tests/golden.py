@@ -1,7 +1,7 @@
 """A 30-row invented ledger with known answers, built row by row for the tests.
 
 Each line is one budget; S, R and F are savings, revenue and financing per
-head. '-' means no row and None a null value. The figures are made up.
+head. '-' means no row and None a null value. Places and figures are made up.
 """
 
 import datetime as dt
@@ -12,34 +12,32 @@ from fiscalis import config
 
 BUDGETS = [
     # fiscal_year, entity, group, budget, label, population, S, R, F
-    (2021, "Saint-Denis", "G1", "main", "Saint-Denis", 1000, 100, 1000, "-"),
-    (2021, "Cilaos", "G2", "main", "Cilaos", 100, 300, 2000, "-"),
-    (2023, "Saint-Denis", "G1", "main", "Saint-Denis", 1000, 150, 1500, 20),
-    (2023, "Sainte-Marie", "G1", "main", "Sainte-Marie", 200, -100, 1000, -80),
-    (2023, "Saint-Paul", "G3", "main", "Saint-Paul", 800, 300, 1200, 50),
-    (2023, "Cilaos", "G2", "main", "Cilaos", 100, 400, 2000, 50),
-    (2023, "Petite-Île", "G2", "main", "Petite-Île", 300, -150, 0, None),
-    (2023, "Salazie", None, "main", "Salazie", 100, None, 1800, 10),
-    (2023, "Le Port", "G3", "main", "Le Port", 500, 0, "-", "-"),
-    (2023, "Saint-Denis", "G1", "annex", "EAU ET ASSAINISSEMENT", 1000, 350, 400, "-"),
-    (2023, "Saint-Paul", "G3", "annex", "SPANC", 800, 5, "-", "-"),
-    (2023, "Saint-Paul", "G3", "annex", "RESEAU DE CHALEUR", 800, -120, "-", "-"),
-    (2023, "Cilaos", "G2", "annex", "Assainissement", 100, 1, "-", "-"),
-    (2023, "Le Port", "G3", "annex", "POMPES FUNEBRES", 500, 2, "-", "-"),
-    (2023, "Salazie", None, "annex", None, 100, 3, "-", "-"),
+    (2021, "Roche-Claire", "G1", "main", "Roche-Claire", 1000, 100, 1000, "-"),
+    (2021, "Arval", "G2", "main", "Arval", 100, 300, 2000, "-"),
+    (2023, "Roche-Claire", "G1", "main", "Roche-Claire", 1000, 150, 1500, 20),
+    (2023, "Rochemont", "G1", "main", "Rochemont", 200, -100, 1000, -80),
+    (2023, "Roche-Noire", "G3", "main", "Roche-Noire", 800, 300, 1200, 50),
+    (2023, "Arval", "G2", "main", "Arval", 100, 400, 2000, 50),
+    (2023, "Petite-Évière", "G2", "main", "Petite-Évière", 300, -150, 0, None),
+    (2023, "Valbrun", None, "main", "Valbrun", 100, None, 1800, 10),
+    (2023, "Le Bourg", "G3", "main", "Le Bourg", 500, 0, "-", "-"),
+    (2023, "Roche-Claire", "G1", "annex", "EAU ET ASSAINISSEMENT", 1000, 350, 400, "-"),
+    (2023, "Roche-Noire", "G3", "annex", "SPANC", 800, 5, "-", "-"),
+    (2023, "Roche-Noire", "G3", "annex", "RESEAU DE CHALEUR", 800, -120, "-", "-"),
+    (2023, "Arval", "G2", "annex", "Assainissement", 100, 1, "-", "-"),
+    (2023, "Le Bourg", "G3", "annex", "POMPES FUNEBRES", 500, 2, "-", "-"),
+    (2023, "Valbrun", None, "annex", None, 100, 3, "-", "-"),
 ]
 
 GAZETTEER = [
-    ("SAINT-DENIS", -20.8789, 55.4481), ("SAINTE-MARIE", -20.8978, 55.5492),
-    ("PETITE-ILE", -21.3533, 55.5662), ("SAINT-PAUL", -21.0097, 55.2694),
-    ("LE PORT", -20.9393, 55.2871), ("CILAOS", -21.1342, 55.4722),
-    ("SALAZIE", -21.0275, 55.5386),
+    ("ROCHE-CLAIRE", 10.0, 40.0), ("ROCHEMONT", 10.1, 40.2), ("PETITE-EVIERE", 10.2, 40.4),
+    ("ROCHE-NOIRE", 10.3, 40.6), ("LE BOURG", 10.4, 40.8), ("ARVAL", 10.5, 41.0), ("VALBRUN", 10.6, 41.2),
 ]
 
 ZONES = [
-    ("Nord", 1, "SAINT-DENIS"), ("Nord", 1, "SAINTE-MARIE"), ("Sud", 3, "PETITE-ILE"),
-    ("Ouest", 4, "SAINT-PAUL"), ("Ouest", 4, "LE PORT"), ("Cirques", 5, "CILAOS"),
-    ("Cirques", 5, "SALAZIE"),
+    ("Plaine", 1, "ROCHE-CLAIRE"), ("Plaine", 1, "ROCHEMONT"), ("Forêt", 3, "PETITE-EVIERE"),
+    ("Rivière", 4, "ROCHE-NOIRE"), ("Rivière", 4, "LE BOURG"), ("Hauteurs", 5, "ARVAL"),
+    ("Hauteurs", 5, "VALBRUN"),
 ]
 
 SCHEMA = T.StructType([

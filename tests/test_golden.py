@@ -48,8 +48,8 @@ def test_overview_kpis(main2023):
 def test_savings_alerts_in_file_order(sel2023):
     rows = alerts.savings_alerts(sel2023).orderBy("row_id").collect()
     got = [(r.entity_name, r.severity, r.budget_id) for r in rows]
-    assert got == [("Cilaos", "positive", "6"), ("Petite-Île", "danger", "7"),
-                   ("Saint-Denis", "positive", "10"), ("Saint-Paul", "danger", "12")]
+    assert got == [("Arval", "positive", "6"), ("Petite-Évière", "danger", "7"),
+                   ("Roche-Claire", "positive", "10"), ("Roche-Noire", "danger", "12")]
     assert rows[0].message == "Épargne brute exceptionnelle : 400 €/hab"
     assert rows[1].message == "Épargne brute très faible : -150 €/hab"
 
@@ -59,7 +59,7 @@ def test_alert_count_and_first_alerts(sel2023):
     (row,) = alerts.alert_count(a).collect()
     assert (row.danger_count, row.positive_count, row.alert_count) == (2, 2, 4)
     first = alerts.first_alerts(a, 3).orderBy("position").collect()
-    assert [r.entity_name for r in first] == ["Cilaos", "Petite-Île", "Saint-Denis"]
+    assert [r.entity_name for r in first] == ["Arval", "Petite-Évière", "Roche-Claire"]
 
 
 def test_savings_bands(main2023):
@@ -67,8 +67,8 @@ def test_savings_bands(main2023):
     bands = {}
     for r in rows:
         bands.setdefault(r.band, set()).add(r.entity_name)
-    assert bands == {"red": {"Sainte-Marie", "Petite-Île"}, "orange": {"Le Port"},
-                     "lightgreen": {"Saint-Denis"}, "green": {"Saint-Paul", "Cilaos"}}
+    assert bands == {"red": {"Rochemont", "Petite-Évière"}, "orange": {"Le Bourg"},
+                     "lightgreen": {"Roche-Claire"}, "green": {"Roche-Noire", "Arval"}}
     labels = {r.band: r.band_label for r in rows}
     assert labels["green"] == "Excellente" and labels["red"] == "Déficit"
 
@@ -76,8 +76,8 @@ def test_savings_bands(main2023):
 def test_geocode_default_only_for_accented_name(spark, main2023):
     pts = geo.map_points(main2023, golden.gazetteer(spark)).collect()
     missed = {r.entity_name for r in pts if not r.matched}
-    assert missed == {"Petite-Île"}
-    row = [r for r in pts if r.entity_name == "Petite-Île"][0]
+    assert missed == {"Petite-Évière"}
+    row = [r for r in pts if r.entity_name == "Petite-Évière"][0]
     assert (row.lat, row.lon) == (-21.1151, 55.5364)
     assert row.implied_total == approx(-150 * 300)
 
@@ -85,8 +85,8 @@ def test_geocode_default_only_for_accented_name(spark, main2023):
 def test_zone_summary(spark, main2023):
     rows = geo.zone_summary(main2023, golden.zones(spark)).collect()
     got = {r.zone: (r.row_count, r.population_sum, r.mean_per_head) for r in rows}
-    assert got == {"Nord": (2, 1200.0, 25.0), "Ouest": (2, 1300.0, 150.0),
-                   "Cirques": (2, 200.0, 400.0)}
+    assert got == {"Plaine": (2, 1200.0, 25.0), "Rivière": (2, 1300.0, 150.0),
+                   "Hauteurs": (2, 200.0, 400.0)}
 
 
 def test_yearly_trends_and_changes(ledger):
@@ -130,22 +130,22 @@ def test_entity_benchmarks_share_and_extremes(main2023):
     got = {r.entity_name: (r.spending_per_head, r.savings_rate, r.gap, r.category)
            for r in ent.collect()}
     assert got == {
-        "Saint-Denis": (1350.0, 10.0, 0.0, "Inférieur"),
-        "Sainte-Marie": (1100.0, -10.0, -250.0, "Inférieur"),
-        "Saint-Paul": (900.0, 25.0, 150.0, "Supérieur"),
-        "Cilaos": (1600.0, 20.0, 250.0, "Supérieur"),
+        "Roche-Claire": (1350.0, 10.0, 0.0, "Inférieur"),
+        "Rochemont": (1100.0, -10.0, -250.0, "Inférieur"),
+        "Roche-Noire": (900.0, 25.0, 150.0, "Supérieur"),
+        "Arval": (1600.0, 20.0, 250.0, "Supérieur"),
     }
     (share,) = bm.share_above_benchmark(ent).collect()
     assert (share.above_count, share.total, share.share_pct) == (2, 4, 50.0)
     bw = {r.rank_kind: (r.entity_name, r.gap) for r in bm.best_and_worst(ent).collect()}
-    assert bw == {"best": ("Cilaos", 250.0), "worst": ("Sainte-Marie", -250.0)}
+    assert bw == {"best": ("Arval", 250.0), "worst": ("Rochemont", -250.0)}
 
 
 def test_top_financing(main2023):
     rows = rankings.top_financing(main2023).orderBy("position").collect()
     assert [(r.entity_name, r.per_capita) for r in rows] == [
-        ("Saint-Paul", 50.0), ("Cilaos", 50.0), ("Saint-Denis", 20.0), ("Salazie", 10.0),
-        ("Sainte-Marie", -80.0)]
+        ("Roche-Noire", 50.0), ("Arval", 50.0), ("Roche-Claire", 20.0), ("Valbrun", 10.0),
+        ("Rochemont", -80.0)]
 
 
 def test_service_mix(sel2023):
@@ -158,21 +158,21 @@ def test_service_mix(sel2023):
 def test_member_filters(ledger):
     with_groups = sel.selection(ledger, groups=["G1", "G2", "G3"])
     names = {r[0] for r in with_groups.select("entity_name").distinct().collect()}
-    assert "Salazie" not in names
+    assert "Valbrun" not in names
     everyone = {r[0] for r in sel.selection(ledger).select("entity_name").distinct().collect()}
-    assert "Salazie" in everyone
+    assert "Valbrun" in everyone
 
 
 def test_member_filter_from_dataframe(spark, ledger):
     # A made-up selection list.
-    chosen = spark.createDataFrame([("Cilaos",), ("Le Port",)], "code string")
+    chosen = spark.createDataFrame([("Arval",), ("Le Bourg",)], "code string")
     rows = sel.selection(ledger, entities=chosen)
-    assert {r[0] for r in rows.select("entity_code").distinct().collect()} == {"Cilaos", "Le Port"}
+    assert {r[0] for r in rows.select("entity_code").distinct().collect()} == {"Arval", "Le Bourg"}
 
 
 def test_threshold_alerts(main2023):
     got = {(r.budget_id, r.rule): r.value for r in alerts.threshold_alerts(main2023).collect()}
-    # Sainte-Marie: financing -80 is a danger; Petite-Île: revenue 0, spending 150.
+    # Rochemont: financing -80 is a danger; Petite-Évière: revenue 0, spending 150.
     assert got[("4", "negative_balance")] == -80.0
     assert got[("7", "low_spending")] == 150.0
     assert ("7", "high_spending_ratio") not in got
@@ -203,7 +203,7 @@ def test_accent_insensitive_lookup_is_opt_in(spark, main2023):
     coded = geo.geocode(rows, golden.gazetteer(spark), collation="UNICODE_CI_AI")
     assert coded.where("not matched").count() == 0
     zoned = geo.assign_zones(rows, golden.zones(spark), collation="UNICODE_CI_AI")
-    assert "Petite-Île" in {r.entity_name for r in zoned.collect()}
+    assert "Petite-Évière" in {r.entity_name for r in zoned.collect()}
 
 
 def test_polarity_can_be_overridden(main2023):
@@ -231,8 +231,8 @@ def test_first_revenue_row_null_drops_the_pair(spark):
 
 def test_homonyms_are_never_merged(spark):
     # Invented rows: two municipalities share a name but not a code.
-    rows = [(1, 2023, "974", "X1", "Saint-Louis", "Budget principal", "Epargne brute", 10.0, 5.0),
-            (2, 2023, "974", "X2", "Saint-Louis", "Budget principal", "Epargne brute", 20.0, 7.0)]
+    rows = [(1, 2023, "974", "X1", "Roche-Haute", "Budget principal", "Epargne brute", 10.0, 5.0),
+            (2, 2023, "974", "X2", "Roche-Haute", "Budget principal", "Epargne brute", 20.0, 7.0)]
     df = spark.createDataFrame(rows, "row_id long, fiscal_year int, department_code string, "
                                      "entity_code string, entity_name string, budget_type string, "
                                      "measure string, amount double, population double")
