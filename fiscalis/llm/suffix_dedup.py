@@ -226,7 +226,7 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     wanted = segments.join(repeated.select("anchor", (F.col("size") > SHARD_BYTES).alias("common")), "anchor") \
         .groupBy(F.col("low.text_key").alias("text_key")) \
         .agg(F.collect_list(F.struct("segment", "anchor", "copies", "common", "low.start", "low.end")).alias("wanted"))
-    distinct = docs.groupBy("text_key").agg(F.any_value("text").alias("text")).join(wanted, "text_key") \
+    distinct = docs.groupBy("text_key").agg(F.any_value("text").alias("text")).join(wanted.hint("merge"), "text_key") \
         .select("text_key", F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("w")) \
         .select("text_key", "w.segment", "w.anchor", "w.copies", "w.common", "w.start",
                 F.substring("bytes", (F.col("w.start") + 1).cast("int"), (F.col("w.end") - F.col("w.start")).cast("int")).alias("bytes"))
@@ -235,7 +235,7 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
         .groupBy("shard").applyInArrow(_search(length), "segment long, begin long, end long") \
         .union(_search_common(distinct.where("common"), length))
     single = anchors.join(texts.where("copies > 1"), "text_key", "left_anti")  # the others go as a whole
-    parts = single.select("segment", "text_key", "start").join(found, "segment") \
+    parts = single.select("segment", "text_key", "start").join(found.hint("merge"), "segment") \
         .select("text_key", F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")).alias("range"))
     whole = texts.where((F.col("copies") > 1) & (F.col("size") >= length)) \
         .select("text_key", F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end")).alias("range"))
@@ -251,8 +251,8 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     their bytes (null: none). Rows given twice are copies of each other. An
     empty table gives an empty result.
     """
-    ranges = repeated_ranges(docs, length)
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key")).join(ranges, "text_key", "left") \
+    ranges = repeated_ranges(docs, length)  # grows with the corpus, so it is never broadcast
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key")).join(ranges.hint("merge"), "text_key", "left") \
         .select("row", F.coalesce("ranges", F.array().cast("array<struct<begin:bigint,end:bigint>>")).alias("ranges"),
                 F.encode(F.coalesce("row.text", F.lit("")), "UTF-8").alias("bytes"))
     # What stays lies between the end of one range and the begin of the next.
