@@ -19,10 +19,10 @@ from fiscalis.functions.columns import is_measure
 PROFILE = ("savings_per_head", "revenue_per_head", "financing_per_head")
 
 
-def entity_profiles(main: DataFrame) -> DataFrame:
-    """Mean savings, revenue and financing per head of each entity, all three known."""
+def entity_profiles(main: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean savings, revenue and financing per head of each entity (within each scope ``by``), all three known."""
     pc = F.col("per_capita")
-    prof = (main.where(F.col("entity_code").isNotNull()).groupBy("entity_code")
+    prof = (main.where(F.col("entity_code").isNotNull()).groupBy(*by, "entity_code")
             .agg(F.avg(F.when(is_measure(config.SAVINGS), pc)).alias(PROFILE[0]),
                  F.avg(F.when(is_measure(config.REVENUE), pc)).alias(PROFILE[1]),
                  F.avg(F.when(is_measure(config.FINANCING), pc)).alias(PROFILE[2])))

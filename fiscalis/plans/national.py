@@ -19,12 +19,14 @@ from fiscalis.operators import alerts as alert_ops
 from fiscalis.operators import benchmarks as bm
 from fiscalis.operators import geography as geo
 from fiscalis.operators import kpis
+from fiscalis.operators import models
+from fiscalis.operators import peers
 from fiscalis.operators import rankings
 from fiscalis.operators import reporting
 from fiscalis.operators import selection as sel_ops
 from fiscalis.operators import services as svc
 from fiscalis.operators import trends as tr
-from fiscalis.sources.tables import LEDGER, SENT_ALERTS, ZONES, read_table, write_table
+from fiscalis.sources.tables import LEDGER, SENT_ALERTS, ZONES, materialize, read_table, write_table
 
 SCOPE = ["department_code", "fiscal_year"]
 
@@ -464,6 +466,40 @@ FROM rows
 """
 
 
+def nearest_peers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The municipalities most like each one, within its population band and year, as partners for comparison."""
+    band = ["fiscal_year", "population_stratum"]
+    main = national_main(spark, tables_dir, (*band, "entity_code", "budget_type", "measure", "per_capita"))
+    profiles = models.entity_profiles(main.where(F.col("population_stratum").isNotNull()), band)
+    # Written once: the search reads them twice.
+    scaled = materialize(peers.scale_profiles(profiles, band), "scaled-profiles")
+    return peers.nearest_peers(scaled, band, k)
+
+
+NEAREST_PEERS_SQL = NATIONAL_SQL + """,
+means AS (
+  SELECT fiscal_year, population_stratum, entity_code, avg(per_capita) FILTER (WHERE measure = 'Epargne brute') AS s,
+         avg(per_capita) FILTER (WHERE measure = 'Recettes totales hors emprunts') AS r,
+         avg(per_capita) FILTER (WHERE measure = 'Capacité ou besoin de financement') AS f
+  FROM nmain WHERE population_stratum IS NOT NULL GROUP BY ALL),
+profiles AS (SELECT * FROM means WHERE s IS NOT NULL AND r IS NOT NULL AND f IS NOT NULL),
+spread AS (
+  SELECT fiscal_year, population_stratum, nullif(stddev_pop(s), 0) AS ds, nullif(stddev_pop(r), 0) AS dr, nullif(stddev_pop(f), 0) AS df
+  FROM profiles GROUP BY ALL),
+scaled AS (
+  SELECT fiscal_year, population_stratum, entity_code, coalesce(s / ds, 0) AS s, coalesce(r / dr, 0) AS r, coalesce(f / df, 0) AS f
+  FROM profiles JOIN spread USING (fiscal_year, population_stratum)),
+pairs AS (
+  SELECT a.fiscal_year, a.population_stratum, a.entity_code, b.entity_code AS peer_code,
+         sqrt((a.s - b.s) ** 2 + (a.r - b.r) ** 2 + (a.f - b.f) ** 2) AS distance
+  FROM scaled a JOIN scaled b USING (fiscal_year, population_stratum) WHERE a.entity_code <> b.entity_code)
+SELECT fiscal_year, population_stratum, entity_code,
+  CAST(row_number() OVER (PARTITION BY fiscal_year, population_stratum, entity_code ORDER BY distance, peer_code) AS INT) AS position,
+  peer_code, distance
+FROM pairs QUALIFY position <= 5
+"""
+
+
 def debt_indicators(spark: SparkSession, tables_dir: str, max_years: float = 12.0) -> DataFrame:
     """Debt per head and years to repay it, for every municipality and year with debt published."""
     cols = ("fiscal_year", "entity_code", "budget_type", "measure", "per_capita")

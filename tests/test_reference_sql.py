@@ -91,6 +91,7 @@ CASES = {
     "alert_corrections": (history.alert_corrections, history.ALERT_CORRECTIONS_SQL),
     "territory_figures": (nat.territory_figures, nat.TERRITORY_FIGURES_SQL),
     "stratum_benchmarks": (nat.stratum_benchmarks, nat.STRATUM_BENCHMARKS_SQL),
+    "nearest_peers": (nat.nearest_peers, nat.NEAREST_PEERS_SQL),
     "debt_indicators": (nat.debt_indicators, nat.DEBT_INDICATORS_SQL),
     "report_triggers": (nat.report_triggers, nat.REPORT_TRIGGERS_SQL),
     "closed_period_rollups": (streams.closed_period_rollups, streams.CLOSED_PERIOD_ROLLUPS_SQL),
