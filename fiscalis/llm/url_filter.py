@@ -32,32 +32,43 @@ class Rule(NamedTuple):
 DEFAULT_RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
                  Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 
-# Labelled addresses, invented: words that unwanted sites put into their names, and ordinary sites.
-UNWANTED_HOSTS = (
-    "casino-royal", "online-casino", "best-casino-win", "poker-bets", "free-bets", "sport-betting", "bet-win-cash",
-    "cheap-pills", "pills-online", "discount-pharmacy", "cheap-meds", "viagra-shop", "adult-x", "adult-videos",
-    "xxx-movies", "porn-tube", "sex-cams", "hot-xxx", "spam-farm", "link-farm", "seo-spam", "ads-track", "ad-tracker",
-    "click-ads", "popup-ads", "track-pixel", "free-money", "win-prize", "lottery-winner", "payday-loans", "cheap-replica",
-    "warez-crack", "torrent-keygen", "malware-download", "casino-bonus", "mega-casino", "casino-slots", "vegas-casino",
-    "casino-spins", "win-jackpot", "slots-win", "poker-win", "bets-online", "pills-express", "diet-pills", "adult-chat",
-    "ads-server", "spam-mailer", "free-xxx", "free-ringtones", "cash-advance", "replica-watches", "cheap-viagra", "bingo-bonus")
-ORDINARY_HOSTS = (
-    "library", "university", "museum", "townhall", "weather", "gardening", "history", "recipes", "school-news", "physics",
-    "open-data", "city-council", "hospital", "orchestra", "mathematics", "the-daily", "nature", "travel-notes", "astronomy",
-    "books", "theatre", "railway", "bakery", "river-watch", "linguistics", "sailing", "painting", "handbook", "forum",
-    "science-today", "choir", "architecture", "bird-life", "local-history", "north", "thethis", "other", "nation",
-    "thorn", "then", "station", "there", "the-others", "with", "western", "thirteen", "reading", "teacher", "earth",
-    "three-rivers", "southern", "tradition", "motion", "theory", "anthem", "heather", "stone", "hand-in-hand", "weathering",
-    "thistle", "ethics", "those-days", "this-and-that", "thread", "birthday", "ribbon", "editions", "intention")
-PREFIXES = ("", "www.", "m.", "blog.")
-ENDINGS = (".example.com/en/12", ".example.net/fr/345?page=2", ".example.org/es/678.html", ".example.net/de/90/")
+# Words that mark unwanted sites: gambling, pills, sex, pirated or harmful software, tracking, dubious money.
+UNWANTED_WORDS = (
+    "casino", "poker", "betting", "bets", "jackpot", "slots", "roulette", "lottery", "viagra", "cialis", "pills", "pharma",
+    "porn", "xxx", "sex", "adult", "escort", "nude", "camgirls", "warez", "keygen", "cracked", "torrent", "malware",
+    "phishing", "spam", "adserver", "ads", "tracker", "clickbait", "popunder", "payday", "loans", "replica", "getrich", "giveaway")
+# Everyday words, as ordinary sites use them: places, learning, work, home, food, nature, leisure, public life.
+ORDINARY_WORDS = (
+    "village", "harbour", "island", "mountain", "valley", "street", "market", "castle", "bridge", "airport", "station", "region",
+    "school", "college", "library", "science", "chemistry", "biology", "history", "grammar", "dictionary", "lessons", "research", "students",
+    "carpenter", "plumber", "dentist", "lawyer", "farmer", "engineer", "builders", "tailor", "printing", "software", "computer", "network",
+    "kitchen", "furniture", "garden", "window", "family", "children", "wedding", "clothing", "repair", "cleaning", "pottery", "candles",
+    "bread", "cheese", "coffee", "cooking", "recipes", "vegetables", "restaurant", "brewery", "chocolate", "honey", "orchard", "vineyard",
+    "forest", "river", "ocean", "weather", "climate", "animals", "horses", "birds", "flowers", "insects", "energy", "geology",
+    "music", "cinema", "theatre", "painting", "museum", "novels", "poetry", "photo", "football", "cycling", "swimming", "chess",
+    "hiking", "travel", "camping", "sailing", "railways", "council", "parliament", "justice", "hospital", "charity", "church", "police",
+    "journal", "magazine", "newspaper", "radio", "letters", "archive", "report", "statistics", "health", "safety", "postal", "housing")
+# Words that stand beside either kind and so say nothing.
+COMPANIONS = ("best", "free", "online", "my", "the", "world", "city", "shop", "hot", "cheap", "club", "home", "top", "live", "group",
+              "daily", "super", "link", "page", "farm", "royal", "web", "center")
+SITES = (".example", ".example.com", ".example.net", ".example.org")
+PATHS = ("/", "/en/12", "/fr/345.html", "/es/678?page=2", "/de/90/", "/index.php", "/2021/05/a-title")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small table of labelled addresses: ``url``, ``label`` (1 unwanted, 0 ordinary)."""
-    rows = [(f"http://{prefix}{host}{ending}", label)
-            for label, hosts in ((1.0, UNWANTED_HOSTS), (0.0, ORDINARY_HOSTS))
-            for host in hosts for prefix, ending in zip(PREFIXES, ENDINGS)]
+    """A small table of labelled addresses: ``url``, ``label`` (1 unwanted, 0 ordinary).
+
+    Both kinds are built alike, each word in turn as first and last part of a
+    host and in a path, so that only the words tell them apart. Ordinary words
+    are three times as many: an address that shows nothing known is ordinary.
+    """
+    rows = []
+    for label, words in ((1.0, UNWANTED_WORDS), (0.0, ORDINARY_WORDS)):
+        for i, word in enumerate(words):
+            one, other = COMPANIONS[i % len(COMPANIONS)], COMPANIONS[(7 * i + 3) % len(COMPANIONS)]
+            site, path = SITES[i % len(SITES)], PATHS[i % len(PATHS)]
+            rows += [(f"http://{host}{site}{rest}", label) for host, rest in (
+                (f"{word}-{one}", path), (f"www.{other}{word}", path), (f"{other}-{word}", path), (one, f"/{word}/{i}"))]
     return spark.createDataFrame(rows, "url string, label double")
 
 
@@ -76,13 +87,13 @@ def path_of(url: Column) -> Column:
 
 
 def _ngrams(text: Column, mark: str, sizes: Sequence[int]) -> Column:
+    """All n-grams of the framed text, found in one walk over it for each size."""
     framed = F.concat(F.lit("^"), text, F.lit("$"))
-    grams = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(framed) - n + 1, F.lit(1))),
-                         lambda i, n=n: F.concat(F.lit(mark), F.substring(framed, i, F.lit(n)))) for n in sizes]
-    return F.concat(*grams)
+    grams = F.concat(*[F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in sizes])
+    return F.transform(F.array_distinct(grams), lambda gram: F.concat(F.lit(mark), gram))
 
 
-def with_features(urls: DataFrame, sizes: Sequence[int] = (3, 4, 5)) -> DataFrame:
+def with_features(urls: DataFrame, sizes: Sequence[int] = (2, 3, 4)) -> DataFrame:
     """Add ``host``, ``path`` and ``grams``, the character n-grams of both with a mark for each."""
     parts = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     return parts.withColumn("grams", F.concat(_ngrams(F.col("host"), "h:", sizes), _ngrams(F.col("path"), "p:", sizes)))

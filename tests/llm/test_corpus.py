@@ -196,6 +196,29 @@ def test_urls_by_rule_and_by_classifier(spark):
     assert got[7][:3] == got[8][:3] == ("", "", None)
 
 
+def test_classifier_on_hosts_outside_its_table(spark):
+    # Made-up hosts; none stands in the labelled table, nor do the ordinary words.
+    unwanted = ["luckycasino77", "poker-night", "megaslots", "buy-viagra-now", "xxxclips", "pornhouse", "sexdates", "warezbase",
+                "adult-zone", "spam-tools", "payday-cash", "torrentking"]
+    ordinary = ["astronomers", "bicycle-tours", "knitting", "townhall", "lighthouse", "mathematics", "violin", "beekeeping",
+                "quarterly", "zoology", "opera-friends", "firefighters", "handball", "genealogy", "umbrella", "translators",
+                "wxkqv", "a1b2c3", "essex-walks", "middle-ages"]
+    rows = [(i, f"http://{host}.example.net/en/{i}") for i, host in enumerate(unwanted + ordinary)]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules=())
+    blocked = {r.page_id for r in judged.where("verdict = 'block'").collect()}
+    missed = [h for i, h in enumerate(unwanted) if i not in blocked]
+    wrong = [h for i, h in enumerate(ordinary, len(unwanted)) if i in blocked]
+    assert len(missed) + len(wrong) <= 0.15 * len(rows), (missed, wrong)
+
+
+def test_url_filter_on_no_rows_clashing_columns_and_a_very_long_address(spark):
+    rows = [("http://casino.example.net/" + "a" * 200_000, 1, "x", "y")]
+    pages = spark.createDataFrame(rows, "url string, page_id long, host string, features string")
+    (got,) = url_filter.judge_urls(pages).collect()
+    assert got.host == "casino.example.net" and len(got.path) == 200_001
+    assert url_filter.judge_urls(pages.limit(0)).collect() == []
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up words stand for insults.
     chance = random.Random(7)
