@@ -47,3 +47,8 @@ def test_later_ledgers_replace_all_earlier_ones(spark):
     three = spark.createDataFrame([(2023, "F", "B", "m", 7.0)], schema)
     kept = sel.union_ledgers([one, two, three], replace=True)
     assert Counter(r.amount for r in kept.collect()) == Counter([3.0, 4.0, 5.0, 6.0, 7.0])
+
+
+def test_zero_has_one_sign_with_and_without_copies(spark):
+    rows = _ledger(spark, [1, 2, 2]).withColumn("amount", F.col("row_id") * F.lit(-0.0))
+    assert {str(r.amount) for r in sel.deduplicate(rows, columns=config.LEDGER_COLUMNS).collect()} == {"0.0"}
