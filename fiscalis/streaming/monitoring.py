@@ -4,7 +4,7 @@ Every job reads the ledger with the file source, keeps its state under a
 checkpoint folder and writes to a sink that a restart from the same
 checkpoint never duplicates:
 
-* the ledger itself, deduplicated by row_id (parquet file sink, exactly once);
+* the ledger itself, deduplicated by row_id (rows already in the table are left out);
 * new savings alerts, each key once, minus those already sent;
 * a daily digest kept as additive per-batch partials, so that late rows
   still count in their own day;
@@ -26,9 +26,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fiscalis import config
 from fiscalis.functions.columns import is_main, is_measure, savings_severity
+from fiscalis.functions.joins import without_keys
 from fiscalis.operators import alerts as alert_ops
 from fiscalis.operators import digests
+from fiscalis.operators.selection import deduplicate
 from fiscalis.session import new_work_path
+from fiscalis.sources import published
 
 ALERT_KEY = ["fiscal_year", "entity_code", "budget_id", "severity"]
 
@@ -72,10 +75,27 @@ def ingest_stream(stream: DataFrame, key: str = "row_id") -> DataFrame:
 
 def write_ledger_stream(stream: DataFrame, out_path: str, checkpoint: str,
                         partition_by: Sequence[str] = ("fiscal_year",)) -> None:
-    """Append each new row_id once to a Parquet table partitioned by fiscal year."""
-    writer = (ingest_stream(stream).writeStream.format("parquet").outputMode("append")
-              .partitionBy(*partition_by))
-    run(writer, checkpoint, out_path)
+    """Append each new row_id once to a Parquet table partitioned by fiscal year.
+
+    The table itself tells which rows were written, so a batch that is repeated after
+    a failure adds only what is missing, and rows without copies are never shuffled.
+    A table that an earlier version wrote with a file log goes on as it was.
+    """
+    spark = stream.sparkSession
+    if "_spark_metadata" in published.names(spark, out_path):
+        writer = ingest_stream(stream).writeStream.format("parquet").outputMode("append").partitionBy(*partition_by)
+        return run(writer, checkpoint, out_path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # A row without an id counts as one more id.
+        known = F.coalesce(F.col("row_id").cast("string"), F.lit(""))
+        rows = deduplicate(batch).withColumn("_id", known)
+        if any(name[0] not in "_." for name in published.names(batch.sparkSession, out_path)):
+            written = batch.sparkSession.read.schema(batch.schema).parquet(out_path).select(known.alias("_id"))
+            rows = without_keys(rows, written, ["_id"])
+        rows.drop("_id").write.mode("append").partitionBy(*partition_by).parquet(out_path)
+
+    run(stream.writeStream.foreachBatch(append), checkpoint)
 
 
 def alert_keys_stream(stream: DataFrame, sent: DataFrame | None = None,

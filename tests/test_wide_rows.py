@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fiscalis import config
 from fiscalis.functions.joins import without_keys
 from fiscalis.operators import selection as sel
+from fiscalis.streaming import monitoring as mon
 
 
 def _ledger(spark, ids):
@@ -52,3 +53,15 @@ def test_later_ledgers_replace_all_earlier_ones(spark):
 def test_zero_has_one_sign_with_and_without_copies(spark):
     rows = _ledger(spark, [1, 2, 2]).withColumn("amount", F.col("row_id") * F.lit(-0.0))
     assert {str(r.amount) for r in sel.deduplicate(rows, columns=config.LEDGER_COLUMNS).collect()} == {"0.0"}
+
+
+def test_streamed_rows_stay_in_place_and_are_written_once(spark, scratch):
+    ids = [(i * 7919) % 1009 for i in range(1009)]
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    _ledger(spark, ids).withColumn("fiscal_year", F.lit(2023)).write.parquet(source)
+    mon.write_ledger_stream(mon.ledger_stream(spark, source), out, f"{scratch}/first")
+    assert [r.row_id for r in spark.read.parquet(out).collect()] == ids
+    # Without the first checkpoint every row comes again, and one new one.
+    _ledger(spark, [2000, 2000]).withColumn("fiscal_year", F.lit(2023)).write.mode("append").parquet(source)
+    mon.write_ledger_stream(mon.ledger_stream(spark, source), out, f"{scratch}/second")
+    assert Counter(r.row_id for r in spark.read.parquet(out).collect()) == Counter([*ids, 2000])
