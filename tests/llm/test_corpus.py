@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -341,3 +342,21 @@ def test_text_with_the_mark_of_a_space_is_not_exact(spark):
     docs = spark.createDataFrame([(1, "a▁b"), (2, "a b"), (3, "a b " * 40 + "▁")], "doc_id long, text string")
     for chunk in (piece_encoding.CHUNK, 50):
         assert {r.doc_id: r.exact for r in piece_encoding.encode_documents(docs, model, chunk).collect()} == {1: False, 2: True, 3: False}
+
+
+def test_memory_of_examples_and_comparisons_is_bounded():
+    chance = np.random.default_rng(8)
+    n, terms, each = 1000, 20_000, 4000
+    cells = np.concatenate([np.sort(chance.choice(terms, each, replace=False)) for _ in range(n)])
+    label = (np.arange(n) % 2).astype(float)
+    index = toxicity.ExampleIndex(list(map(str, range(n))), label, np.ones(n), np.arange(terms, dtype=np.uint64), np.ones(terms),
+                                  np.full(n, each), cells, np.ones(len(cells), np.int64), 0.5, toxicity.Settings())
+    tracemalloc.start()
+    try:
+        index.score("")  # the examples are put in their final order
+        found = index.cosines(20, np.repeat(np.arange(20), each), cells[:20 * each], np.ones(20 * each, np.int64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found.argmax(axis=1) == np.argsort(index.rank)[:20]).all()
+    assert peak < 30 * len(cells)
