@@ -344,6 +344,20 @@ def test_text_with_the_mark_of_a_space_is_not_exact(spark):
         assert {r.doc_id: r.exact for r in piece_encoding.encode_documents(docs, model, chunk).collect()} == {1: False, 2: True, 3: False}
 
 
+def test_words_are_merged_together_as_the_library_does(monkeypatch):
+    import sentencepiece
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    chance = random.Random(6)
+    # Made-up words with characters outside the vocabulary and runs of spaces.
+    parts = ["the", "ing", "a", "é", "\n", "\t", "中", "🙂", "\x1c", "12", ",", "Qz", " ", " ", "  "]
+    texts = ["".join(chance.choices(parts, k=60)) for _ in range(300)]
+    monkeypatch.setattr(piece_encoding.Pieces, "merge", None)  # one word at a time takes several times as long
+    pieces = piece_encoding.Pieces(model)
+    marked = [piece_encoding.SPACE + t.replace(" ", piece_encoding.SPACE) for t in texts]
+    found = [pieces.transfer(m, 0, len(m))[piece_encoding.OPEN][piece_encoding.OPEN] for m in marked]
+    assert found == sentencepiece.SentencePieceProcessor(model_file=model).encode(texts)
+
+
 def test_memory_of_examples_and_comparisons_is_bounded():
     chance = np.random.default_rng(8)
     n, terms, each = 1000, 20_000, 4000
