@@ -31,7 +31,8 @@ def jobs() -> dict[str, Job]:
                    "national_top_financing", "national_service_mix", "national_zone_summary",
                    "national_trends", "national_trend_changes", "national_profile_by_stratum",
                    "group_summary", "entity_measure_matrix", "band_counts", "homonym_entities",
-                   "territory_figures", "stratum_benchmarks", "debt_indicators", "report_triggers"],
+                   "territory_figures", "stratum_benchmarks", "nearest_peers", "debt_indicators",
+                   "report_triggers"],
         ingest: ["ingest_ledger_extracts", "extract_file_report", "header_mapping_report",
                  "rejected_extract_files", "extract_benchmarks", "combined_ledger",
                  "extend_ledger", "refresh_benchmarks", "refresh_dashboard"],
