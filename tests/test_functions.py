@@ -90,3 +90,12 @@ def test_savings_above_revenue_keeps_negative_spending(spark):
                                "per_capita double, revenue_per_head double")
     (row,) = bm.entity_benchmarks(df).collect()
     assert row.spending_per_head == -100.0 and row.category == "Supérieur"
+
+
+def test_flags_lose_every_kind_of_white_space_without_a_pattern(spark):
+    chars = [chr(c) for c in range(1, 0x3100)]
+    df = spark.createDataFrame([(f"o{c}ui",) for c in chars], "flag string")
+    squeezed = F.upper(F.regexp_replace("flag", r"(?U)\s+", ""))
+    assert df.where(~C.normalize_flag("flag").eqNullSafe(squeezed)).count() == 0
+    plan = df.select(C.normalize_flag("flag"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan  # a pattern search for each flag of each row takes several times as long
