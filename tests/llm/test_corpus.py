@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import sys
 import tracemalloc
 from collections import Counter
 
@@ -374,3 +375,21 @@ def test_memory_of_examples_and_comparisons_is_bounded():
         tracemalloc.stop()
     assert (found.argmax(axis=1) == np.argsort(index.rank)[:20]).all()
     assert peak < 30 * len(cells)
+
+
+def calls(action):
+    """How many functions an action calls; work inside arrays counts as one."""
+    counted = Counter()
+    sys.setprofile(lambda frame, event, argument: counted.update([event]))
+    try:
+        action()
+    finally:
+        sys.setprofile(None)
+    return counted["call"] + counted["c_call"]
+
+
+def test_new_words_take_no_python_call_each():
+    pieces = piece_encoding.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    chance = random.Random(12)
+    texts = ["".join(piece_encoding.SPACE + "".join(chance.choices("abcdefgh", k=9)) for _ in range(100)) for _ in range(200)]
+    assert calls(lambda: pieces.transfers([(t, 0, len(t)) for t in texts])) < 10_000  # 20,000 words
