@@ -393,3 +393,18 @@ def test_new_words_take_no_python_call_each():
     chance = random.Random(12)
     texts = ["".join(piece_encoding.SPACE + "".join(chance.choices("abcdefgh", k=9)) for _ in range(100)) for _ in range(200)]
     assert calls(lambda: pieces.transfers([(t, 0, len(t)) for t in texts])) < 10_000  # 20,000 words
+
+
+def test_evenly_spread_examples_are_compared_at_once():
+    chance = np.random.default_rng(13)
+    n, terms, each = 6400, 200, 20
+    cells = np.concatenate([np.sort(chance.choice(terms, each, replace=False)) for _ in range(n)])
+    index = toxicity.ExampleIndex(list(map(str, range(n))), (np.arange(n) % 2).astype(float), np.ones(n), np.arange(terms, dtype=np.uint64), np.ones(terms),
+                                  np.full(n, each), cells, np.ones(len(cells), np.int64), 0.5, toxicity.Settings())
+    index.score("")  # the examples are put in their final order
+    found = []
+    asked = np.repeat(np.arange(50), each), cells[:50 * each], np.ones(50 * each, np.int64)
+    assert calls(lambda: found.append(index.cosines(50, *asked))) < 900  # no block of 64 can be skipped
+    vectors = np.zeros((n, terms))
+    vectors[np.repeat(np.arange(n), each), cells] = each ** -0.5
+    assert np.allclose(found[0], (vectors[:50] @ vectors.T)[:, index.rank], atol=1e-5)
