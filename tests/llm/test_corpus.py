@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscalis.llm import (backoff_lm, chat_format, imatch, jaccard_join, piece_encoding, posting_ann, source_mix, suffix_array,
-                          suffix_dedup, toxicity, url_filter)
+                          suffix_dedup, toxicity, url_filter, words)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, n_chars long, size string"  # size clashes with a working column
@@ -408,3 +408,19 @@ def test_evenly_spread_examples_are_compared_at_once():
     vectors = np.zeros((n, terms))
     vectors[np.repeat(np.arange(n), each), cells] = each ** -0.5
     assert np.allclose(found[0], (vectors[:50] @ vectors.T)[:, index.rank], atol=1e-5)
+
+
+def test_tasks_give_memory_back():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    held = []
+
+    def task(batches):
+        parts = [np.ones(60_000, np.uint8) for _ in range(4000)]
+        held.extend((parts[-1], resident()))  # what stands last keeps the rest from going back by itself
+        yield from batches
+
+    assert list(words.releasing(task)(iter([1, 2]))) == [1, 2]
+    assert resident() < held[1] - 150_000_000
