@@ -424,3 +424,20 @@ def test_tasks_give_memory_back():
 
     assert list(words.releasing(task)(iter([1, 2]))) == [1, 2]
     assert resident() < held[1] - 150_000_000
+
+
+def test_groups_give_memory_back():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    held = []
+
+    def task(group):
+        parts = [np.ones(60_000, np.uint8) for _ in range(4000)]
+        held.extend((parts[-1], resident()))  # what stands last keeps the rest from going back by itself
+        return group
+
+    group = pa.table({"n": [1, 2]})
+    assert words.releasing_each(task)(group) is group
+    assert resident() < held[1] - 150_000_000
