@@ -103,6 +103,20 @@ def test_alignment_equals_a_walk_over_both_token_lists(docs, bpe, monkeypatch):
     assert token_alignment.align_tokenizers(docs.limit(0), bpe, model).count() == 0
 
 
+@pytest.mark.parametrize("joined", [2, 500])
+def test_words_are_encoded_together_as_they_are_alone(bpe, monkeypatch, joined):
+    monkeypatch.setattr(token_alignment, "JOINED", joined)
+    words = [" a", " more", "  words", " ends\n", " \u2581mark", " it's", " \u00e9t\u00e9", " ", " 1\u00a0000", " \t", " <|endoftext|>"] + [f" w{i}" for i in range(600)]
+    lengths = np.array([len(w.encode()) for w in words])
+    open_end = np.array([w[-1].isspace() for w in words])
+    for tokenizer in (token_alignment.BytePieces(bpe), token_alignment.SentencePieces(vocabulary("piece_bpe_32k.model"))):
+        want, calls = tokenizer.encode(words), []
+        monkeypatch.setattr(tokenizer, "encode", lambda texts, encode=tokenizer.encode: calls.extend(texts) or encode(texts))
+        tokens, counts = token_alignment.encode_words(tokenizer, words, lengths, open_end)
+        assert [x.tolist() for x in np.split(tokens, np.cumsum(counts)[:-1])] == want
+        assert joined == 2 or len(calls) < len(words)
+
+
 def test_gallop_finds_the_first_value_that_reaches():
     chance = np.random.default_rng(2)
     within = np.sort(chance.integers(0, 500, 300))
